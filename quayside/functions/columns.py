@@ -23,9 +23,13 @@ def field(c: str | Column, sep: str, index: int) -> Column:
     return F.get(F.split(col_of(c), re.escape(sep)), index)
 
 
+PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def finite_double(c: str | Column) -> Column:
-    """Text or number to double; NaN, infinities and unparseable text become NULL."""
-    d = col_of(c).try_cast("double")
+    """Text to double; NaN, infinities and anything but a plain decimal number become NULL."""
+    x = col_of(c)
+    d = F.when(x.rlike(PLAIN_NUMBER), x.try_cast("double"))
     return F.when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(d)
 
 

@@ -580,3 +580,204 @@ def page_paragraphs_job(spark: SparkSession, base: str) -> DataFrame:
 def page_fetch_list_job(spark: SparkSession, base: str) -> DataFrame:
     ranked = clean_articles(latest_articles(_feed(spark, base)))
     return page_fetch_list(ranked, _pages(spark, base))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# Written independently of the DataFrame code above, over the delivered tables registered as
+# views under their own names; the tests compare both.
+
+LATEST_ARTICLES_CTE = """
+conformed AS (
+    SELECT pub_date, numarts,
+           NULLIF(counts, 'nan') AS counts, NULLIF(themes, 'nan') AS themes,
+           NULLIF(locations, 'nan') AS locations, NULLIF(persons, 'nan') AS persons,
+           NULLIF(organizations, 'nan') AS organizations, NULLIF(tone, 'nan') AS tone,
+           NULLIF(cameoeventids, 'nan') AS cameoeventids, NULLIF(sources, 'nan') AS sources,
+           NULLIF(sourceurls, 'nan') AS sourceurls, extraction_date
+    FROM news_feed
+),
+valid AS (
+    SELECT *, CAST(try_strptime(CAST(pub_date AS VARCHAR), '%Y%m%d') AS DATE) AS news_date
+    FROM conformed
+    WHERE pub_date IS NOT NULL AND extraction_date IS NOT NULL
+      AND length(CAST(pub_date AS VARCHAR)) = 8
+      AND try_strptime(CAST(pub_date AS VARCHAR), '%Y%m%d') IS NOT NULL
+),
+day_groups AS (
+    SELECT pub_date, numarts, themes, locations, persons, organizations, tone, cameoeventids,
+           sources, sourceurls, extraction_date, any_value(news_date) AS news_date,
+           max(counts) AS counts,
+           count(DISTINCT coalesce('v' || counts, '')) AS variants
+    FROM valid
+    GROUP BY pub_date, numarts, themes, locations, persons, organizations, tone, cameoeventids,
+             sources, sourceurls, extraction_date
+),
+raw AS (
+    SELECT news_date, numarts, counts, themes, locations, persons, organizations, tone,
+           cameoeventids, sources, sourceurls, extraction_date,
+           sha256(concat_ws(chr(31),
+               CASE WHEN pub_date IS NULL THEN chr(0) ELSE 'v' || CAST(pub_date AS VARCHAR) END,
+               CASE WHEN numarts IS NULL THEN chr(0) ELSE 'v' || CAST(numarts AS VARCHAR) END,
+               CASE WHEN themes IS NULL THEN chr(0) ELSE 'v' || themes END,
+               CASE WHEN locations IS NULL THEN chr(0) ELSE 'v' || locations END,
+               CASE WHEN persons IS NULL THEN chr(0) ELSE 'v' || persons END,
+               CASE WHEN organizations IS NULL THEN chr(0) ELSE 'v' || organizations END,
+               CASE WHEN tone IS NULL THEN chr(0) ELSE 'v' || tone END,
+               CASE WHEN cameoeventids IS NULL THEN chr(0) ELSE 'v' || cameoeventids END,
+               CASE WHEN sources IS NULL THEN chr(0) ELSE 'v' || sources END,
+               CASE WHEN sourceurls IS NULL THEN chr(0) ELSE 'v' || sourceurls END)) AS article_id
+    FROM day_groups
+    WHERE variants = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY pub_date, numarts, themes, locations, persons, organizations, tone,
+                     cameoeventids, sources, sourceurls
+        ORDER BY extraction_date DESC) = 1
+)"""
+
+PARSED_ARTICLES_CTE = LATEST_ARTICLES_CTE + """,
+parsed AS (
+    SELECT *,
+           string_split(split_part(locations, ';', 1), '#')[3] AS country_code,
+           string_split(split_part(locations, ';', 1), '#')[4] AS location_code,
+           CASE WHEN isfinite(TRY_CAST(string_split(tone, ',')[1] AS DOUBLE))
+                THEN TRY_CAST(string_split(tone, ',')[1] AS DOUBLE) END AS average_tone,
+           CASE WHEN isfinite(TRY_CAST(string_split(tone, ',')[2] AS DOUBLE))
+                THEN TRY_CAST(string_split(tone, ',')[2] AS DOUBLE) END AS positive_score,
+           CASE WHEN isfinite(TRY_CAST(string_split(tone, ',')[3] AS DOUBLE))
+                THEN TRY_CAST(string_split(tone, ',')[3] AS DOUBLE) END AS negative_score,
+           CASE WHEN isfinite(TRY_CAST(string_split(tone, ',')[4] AS DOUBLE))
+                THEN TRY_CAST(string_split(tone, ',')[4] AS DOUBLE) END AS polarity,
+           split_part(sourceurls, '<UDIV>', 1) AS source_url,
+           (CASE WHEN contains(themes, 'TRANSPORT_INFRASTRUCTURE') THEN 1 ELSE 0 END
+            + CASE WHEN contains(themes, 'TRADE') THEN 1 ELSE 0 END
+            + CASE WHEN contains(themes, 'MACROECONOMIC') THEN 1 ELSE 0 END
+            + CASE WHEN contains(themes, 'PUBLIC_SECTOR') THEN 1 ELSE 0 END
+            + CASE WHEN contains(themes, 'MARITIME_INCIDENT') THEN 1 ELSE 0 END) AS theme_count
+    FROM raw
+),
+cleaned AS (
+    SELECT *,
+           CASE WHEN location_code IN ('CA02','CA10','USCA','CH23','CH30','CH02','JA40','JA19','JA01') THEN 1 ELSE 0 END AS pacific,
+           CASE WHEN location_code IN ('UKF2','UKN5','GM04','GM03','SP51','SP60','USNY','USGA','USFL','CA10','CA07') THEN 1 ELSE 0 END AS atlantic,
+           0 AS cape,
+           row_number() OVER (PARTITION BY news_date, location_code
+                              ORDER BY negative_score DESC NULLS LAST, source_url ASC NULLS LAST,
+                                       extraction_date, article_id) AS rank
+    FROM parsed
+    WHERE location_code IN ('CA02','CA10','USCA','CH23','CH30','CH02','JA40','JA19','JA01')
+      AND (contains(themes, 'PORT') OR contains(themes, 'SHIPPING') OR contains(themes, 'MARITIME'))
+      AND NOT contains(themes, 'AIRPORT')
+),
+report AS (
+    SELECT news_date, theme_count, location_code, pacific, atlantic, cape,
+           count(*) AS number_of_news,
+           count(*) * CASE theme_count WHEN 5 THEN 500 WHEN 4 THEN 250 WHEN 3 THEN 100 WHEN 2 THEN 5 ELSE 0 END
+               AS weighted_count
+    FROM cleaned
+    WHERE NOT coalesce(average_tone BETWEEN -0.5 AND 0.5 AND polarity >= 9, false)
+      AND contains(themes, 'PORT') AND contains(themes, 'TRANSPORT') AND NOT contains(themes, 'AIRPORT')
+      AND average_tone < 0
+    GROUP BY news_date, theme_count, location_code, pacific, atlantic, cape
+),
+scores AS (
+    SELECT news_date, location_code, CAST(sum(weighted_count) AS BIGINT) AS disruption_score
+    FROM report GROUP BY news_date, location_code
+),
+theme_counts AS (
+    SELECT news_date, location_code, theme_count,
+           CAST(sum(CASE WHEN contains(themes, 'TRANSPORT_INFRASTRUCTURE') THEN 1 ELSE 0 END) AS BIGINT) AS transport_infrastructure,
+           CAST(sum(CASE WHEN contains(themes, 'TRADE') THEN 1 ELSE 0 END) AS BIGINT) AS trade,
+           CAST(sum(CASE WHEN contains(themes, 'MACROECONOMIC') THEN 1 ELSE 0 END) AS BIGINT) AS macroeconomic,
+           CAST(sum(CASE WHEN contains(themes, 'PUBLIC_SECTOR') THEN 1 ELSE 0 END) AS BIGINT) AS public_sector,
+           CAST(sum(CASE WHEN contains(themes, 'MARITIME_INCIDENT') THEN 1 ELSE 0 END) AS BIGINT) AS maritime_incident,
+           CAST(sum(theme_count) AS BIGINT) AS theme_sum,
+           count(*) AS articles
+    FROM parsed
+    WHERE location_code IS NOT NULL
+      AND NOT coalesce(average_tone BETWEEN -0.5 AND 0.5 AND polarity >= 9, false)
+      AND contains(themes, 'PORT') AND contains(themes, 'TRANSPORT') AND NOT contains(themes, 'AIRPORT')
+    GROUP BY news_date, location_code, theme_count
+),
+series AS (
+    SELECT d.news_date, p.location_code, p.theme_count, coalesce(t.articles, 0) AS articles
+    FROM (SELECT DISTINCT news_date FROM theme_counts) d
+    CROSS JOIN (SELECT DISTINCT location_code, theme_count FROM theme_counts) p
+    LEFT JOIN theme_counts t
+      ON t.news_date = d.news_date AND t.location_code = p.location_code AND t.theme_count = p.theme_count
+)"""
+
+NEWS_RAW_LOAD_SQL = "WITH " + LATEST_ARTICLES_CTE + """
+SELECT news_date, numarts, counts, themes, locations, persons, organizations, tone,
+       cameoeventids, sources, sourceurls, extraction_date
+FROM raw"""
+
+NEWS_WEIGHTED_REPORT_SQL = "WITH " + PARSED_ARTICLES_CTE + """
+SELECT news_date, theme_count, location_code, pacific, atlantic, cape, number_of_news, weighted_count
+FROM report"""
+
+PORT_DISRUPTION_SCORE_SQL = "WITH " + PARSED_ARTICLES_CTE + """
+SELECT news_date, location_code, disruption_score
+FROM scores
+ORDER BY disruption_score DESC, news_date, location_code"""
+
+THEME_DAILY_COUNTS_SQL = "WITH " + PARSED_ARTICLES_CTE + """
+SELECT * FROM theme_counts"""
+
+THEME_SERIES_FILLED_SQL = "WITH " + PARSED_ARTICLES_CTE + """
+SELECT news_date, location_code, theme_count, articles FROM series"""
+
+THEME_GROWTH_SQL = "WITH " + PARSED_ARTICLES_CTE + """,
+lagged AS (
+    SELECT *, lag(articles) OVER w AS prev_articles
+    FROM series
+    WINDOW w AS (PARTITION BY location_code, theme_count ORDER BY news_date)
+),
+grown AS (
+    SELECT *, CASE WHEN prev_articles <> 0
+                   THEN (articles - prev_articles) / CAST(prev_articles AS DOUBLE) END AS growth
+    FROM lagged
+)
+SELECT news_date, location_code, theme_count, articles,
+       coalesce(prev_articles, 0) AS prev_articles,
+       coalesce(growth, 0) AS growth,
+       coalesce(lag(growth) OVER (PARTITION BY location_code, theme_count ORDER BY news_date), 0) AS prev_growth
+FROM grown"""
+
+SCORE_TWO_BACK_SQL = "WITH " + PARSED_ARTICLES_CTE + """
+SELECT news_date, location_code, disruption_score,
+       lag(disruption_score, 2, 0) OVER (PARTITION BY location_code ORDER BY news_date) AS score_two_back
+FROM scores"""
+
+PORT_STATUS_LEVELS_SQL = "WITH " + PARSED_ARTICLES_CTE + """,
+running AS (
+    SELECT *, max(disruption_score) OVER (PARTITION BY location_code ORDER BY news_date
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_max
+    FROM scores
+),
+risk AS (
+    SELECT *, CASE WHEN running_max <> 0 THEN 100.0 * disruption_score / running_max END AS risk_percent
+    FROM running
+)
+SELECT news_date, location_code, disruption_score, running_max, risk_percent,
+       CASE WHEN risk_percent > 80 THEN 'critical' WHEN risk_percent > 50 THEN 'warning' ELSE 'normal' END AS status
+FROM risk"""
+
+PACKED_FIELD_CHECK_SQL = """
+WITH flagged AS (
+    SELECT extraction_date AS load_day, 'tone' AS field
+    FROM news_feed
+    WHERE tone IS NOT NULL AND len(string_split(tone, ',')) <> 6
+    UNION ALL
+    SELECT extraction_date, 'locations'
+    FROM news_feed
+    WHERE locations IS NOT NULL
+      AND list_bool_or(list_transform(string_split(locations, ';'), lambda r: len(string_split(r, '#')) <> 7))
+)
+SELECT load_day, field, count(*) AS bad_rows FROM flagged GROUP BY load_day, field"""
+
+PAGE_FETCH_LIST_SQL = "WITH " + PARSED_ARTICLES_CTE + """
+SELECT source_url, min(news_date) AS first_news_date, count(*) AS articles
+FROM cleaned c
+WHERE rank <= 3 AND source_url IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM news_pages p WHERE p.url = c.source_url AND p.html IS NOT NULL)
+GROUP BY source_url"""
