@@ -781,3 +781,135 @@ FROM cleaned c
 WHERE rank <= 3 AND source_url IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM news_pages p WHERE p.url = c.source_url AND p.html IS NOT NULL)
 GROUP BY source_url"""
+
+
+# --------------------------------------------------------------------------- streams, progress, backfill
+
+
+def news_stream_refresh_job(spark: SparkSession, base: str, files_per_batch: int = 64) -> DataFrame:
+    """Land each load day as its own folder, then stream the days through all three tables."""
+    from quayside.sources.files import write_days
+    from quayside.sources.news import NEWS_FEED_SCHEMA
+    from quayside.streaming.loads import news_batch_handler, run_file_stream
+
+    feed = _feed(spark, base)
+    ws = new_workspace(spark, "news-stream")
+    landing = f"{ws}/landing"
+    write_days(conform_news(feed), landing, "extraction_date")
+    pipe = NewsPipeline(spark, ws)
+    first = feed.agg(F.min("extraction_date")).first()[0]
+    pipe.seed_progress(first)
+    run_file_stream(
+        spark, landing, NEWS_FEED_SCHEMA, news_batch_handler(pipe, _pages(spark, base)), f"{ws}/checkpoint", files_per_batch
+    )
+    return pipe.report.read().select(*REPORT_COLUMNS)
+
+
+def load_progress_state_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the news loads (raw, cleaned, report) and the event load into one progress table."""
+    from quayside.plans.events import RAW_EVENTS, EventPipeline
+
+    ws = new_workspace(spark, "progress")
+    feed = _feed(spark, base)
+    news_pipe = NewsPipeline(spark, ws)
+    news_pipe.seed_progress(feed.agg(F.min("extraction_date")).first()[0])
+    news_pipe.run(feed, _pages(spark, base), through=NEWS_REPORT)
+    geo = read_table(spark, base, "geo_events")
+    event_pipe = EventPipeline(spark, ws)
+    event_pipe.progress.seed(RAW_EVENTS, geo.agg(F.min("extraction_date")).first()[0] - datetime.timedelta(days=1))
+    event_pipe.run(geo, summarise=False)
+    return event_pipe.progress.read()
+
+
+def backfill_status(
+    pipe: NewsPipeline, feed: DataFrame, start: datetime.date, end: datetime.date, log_path: str
+) -> DataFrame:
+    """Load the days of [start, end] not loaded yet and report every calendar day's status.
+
+    A day without rows is 'missing' and does not stop the others; days in the load log are
+    skipped, so a second backfill of the same range loads nothing twice.
+    """
+    spark = pipe.spark
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("load_day"))
+    counts = (
+        feed.where(F.col("extraction_date").between(F.lit(start), F.lit(end)))
+        .groupBy(F.col("extraction_date").alias("load_day"))
+        .agg(F.count(F.lit(1)).alias("rows_loaded"))
+    )
+    status = days.join(counts, "load_day", "left").select(
+        "load_day",
+        F.when(F.col("rows_loaded") > 0, "loaded").otherwise("missing").alias("status"),
+        F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    from quayside.operators.merge import _path_exists
+
+    arrived = status.where("status = 'loaded'").select("load_day")
+    if _path_exists(spark, log_path):
+        arrived = arrived.join(spark.read.parquet(log_path), "load_day", "left_anti")
+    todo = [r[0] for r in arrived.collect()]
+    if todo:
+        pipe.load_raw_batch(feed.where(F.col("extraction_date").isin(todo)))
+        spark.createDataFrame([(d,) for d in todo], "load_day date").write.mode("append").parquet(log_path)
+    return status
+
+
+def backfill_summary(status: DataFrame) -> DataFrame:
+    """Days loaded, days missing and the success rate of a backfill."""
+    return status.agg(
+        F.count_if(F.col("status") == "loaded").alias("loaded_days"),
+        F.count_if(F.col("status") == "missing").alias("missing_days"),
+        (F.count_if(F.col("status") == "loaded") * 100.0 / F.count(F.lit(1))).alias("success_rate_percent"),
+    )
+
+
+def raw_backfill_status_job(spark: SparkSession, base: str) -> DataFrame:
+    feed = _feed(spark, base)
+    bounds = feed.agg(F.min("extraction_date"), F.max("extraction_date")).first()
+    ws = new_workspace(spark, "backfill")
+    pipe = NewsPipeline(spark, ws)
+    return backfill_status(pipe, feed, bounds[0], bounds[1], f"{ws}/load_log")
+
+
+# --------------------------------------------------------------------------- top stories and summaries
+
+TOP_STORY_COLUMNS = [
+    "route", "news_date", "rank", "location_code", "country_code", "average_tone", "theme_count", "source_url", "summary",
+]
+
+
+def top_stories_for_route(raw: DataFrame, pages: DataFrame, route: str, codes: Sequence[str], n: int = 3) -> DataFrame:
+    """One route's ``n`` usable negative articles per day with most scoring themes."""
+    parsed = parse_articles(raw).where(
+        F.col("location_code").isin(list(codes)) & broad_port_filter() & (F.col("average_tone") < 0)
+    )
+    usable = usable_pages(pages).select(F.col("url").alias("source_url"), "html")
+    cands = parsed.join(usable, "source_url").withColumns({"theme_count": theme_count(), "route": F.lit(route)})
+    w = Window.partitionBy("news_date").orderBy(
+        F.col("theme_count").desc(), F.col("negative_score").desc_nulls_last(), F.col("source_url"), F.col("article_id")
+    )
+    return cands.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+
+
+def top_story_report(raw: DataFrame, pages: DataFrame, model_factory=None, n: int = 3) -> DataFrame:
+    """Both routes' top stories, unioned, each with a summary of its page text."""
+    from quayside.operators.summarize import lead_sentences, summarize_articles
+
+    stories = top_stories_for_route(raw, pages, "pacific", PACIFIC_CODES, n).unionByName(
+        top_stories_for_route(raw, pages, "atlantic", ATLANTIC_CODES, n)
+    )
+    with_text = stories.withColumn("text", paragraph_text(paragraph_list(F.col("html")))).select(
+        *[c for c in TOP_STORY_COLUMNS if c != "summary"], "text"
+    )
+    return summarize_articles(with_text, "text", model_factory or lead_sentences).select(*TOP_STORY_COLUMNS)
+
+
+def top_story_report_job(spark: SparkSession, base: str) -> DataFrame:
+    report = top_story_report(latest_articles(_feed(spark, base)), _pages(spark, base))
+    path = f"{new_workspace(spark, 'top-stories')}/top_story_report"
+    report.hint("rebalance", "news_date").write.mode("overwrite").partitionBy("route").parquet(path)
+    return spark.read.parquet(path).select(*TOP_STORY_COLUMNS)
+
+
+def article_summaries_job(spark: SparkSession, base: str) -> DataFrame:
+    """Summaries of the top stories' text slice, one row per (route, day, rank)."""
+    return top_story_report_job(spark, base).select("route", "news_date", "rank", "source_url", "summary")
