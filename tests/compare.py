@@ -43,17 +43,39 @@ def _norm(v, places: int):
     return v
 
 
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def _plain(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, (datetime.date, datetime.datetime)):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    return v
+
+
 def normalise(rows, places: int = 9) -> list[tuple]:
-    out = [tuple(_norm(v, places) for v in r) for r in rows]
-    return sorted(out, key=repr)
+    """Rows with plain values, sorted by a rounded form so near-equal floats line up."""
+    plain = [tuple(_plain(v) for v in r) for r in rows]
+    return sorted(plain, key=lambda r: repr(tuple(_norm(v, 5) for v in r)))
 
 
 def assert_same_rows(df, tables_dir: str, sql: str, places: int = 9) -> None:
-    """Same column names and the same multiset of rows (floats to ``places`` significant digits)."""
+    """Same column names and the same multiset of rows (floats to a relative 10^-places)."""
     cols, expected = duckdb_rows(tables_dir, sql)
     assert df.columns == cols, (df.columns, cols)
     got = normalise([tuple(r) for r in df.collect()], places)
     want = normalise(expected, places)
     assert len(got) == len(want), (len(got), len(want))
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    rel = 10.0 ** (-places)
+    mismatches = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel)]
     assert not mismatches, mismatches[:5]
