@@ -157,3 +157,24 @@ def bucketize(value: str | Column, edges: Sequence[float], labels: Sequence[str]
     for lo, hi, label in reversed(list(zip(edges[:-1], edges[1:], labels))):
         out = F.when((x > lo) & (x <= hi), F.lit(label)).otherwise(out)
     return out
+
+
+def trim_tails(df: DataFrame, item: str, value: str, top: int = 6, lo: float = 0.01, hi: float = 0.99) -> DataFrame:
+    """For the ``top`` most frequent items: untrimmed n and mean beside the share of values
+    within [p_lo, p_hi] and their mean. Quantiles are exact and linearly interpolated."""
+    rows = df.where(F.col(item).isNotNull())
+    counts = rows.groupBy(item).agg(F.count(F.lit(1)).alias("_rows"))
+    kept_items = counts.orderBy(F.col("_rows").desc(), F.col(item)).limit(top).select(item)
+    vals = rows.join(F.broadcast(kept_items), item, "left_semi").where(
+        F.col(value).isNotNull() & ~F.isnan(F.col(value))
+    ).select(item, F.col(value).cast("double").alias("_v"))
+    stats = vals.groupBy(item).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("_v").alias("mean"),
+        F.percentile("_v", F.array(F.lit(lo), F.lit(hi))).alias("_q"),
+    ).select(item, "n", "mean", F.col("_q")[0].alias("p1"), F.col("_q")[1].alias("p99"))
+    inside = vals.join(F.broadcast(stats.select(item, "p1", "p99")), item).where(F.col("_v").between(F.col("p1"), F.col("p99")))
+    trimmed = inside.groupBy(item).agg(F.count(F.lit(1)).alias("kept"), F.avg("_v").alias("trimmed_mean"))
+    return stats.join(trimmed, item, "left").select(
+        item, "n", "mean", "p1", "p99", F.coalesce("kept", F.lit(0)).cast("long").alias("kept"), "trimmed_mean"
+    )

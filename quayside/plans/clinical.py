@@ -723,3 +723,22 @@ DIAGNOSES_PER_ADMISSION_BY_TYPE_SQL = """
 SELECT a.admission_type, count(*) AS admissions, avg(n) AS mean_diagnoses, quantile_cont(n, 0.5) AS median_diagnoses
 FROM (SELECT hadm_id, count(*) AS n FROM diagnoses_icd GROUP BY hadm_id) d JOIN admissions a ON a.hadm_id = d.hadm_id
 GROUP BY a.admission_type"""
+
+
+def decode_diagnoses(diagnoses: DataFrame, dictionary: DataFrame, broadcast_limit: int = 5_000_000) -> DataFrame:
+    """Diagnosis rows with the dictionary title for their code and version (NULL when none).
+
+    The dictionary is a bounded code list; it is broadcast once its row count is checked.
+    """
+    keys = ["icd_code", "icd_version"]
+    d = dictionary.select(*keys, "long_title").dropDuplicates(keys)
+    if d.count() <= broadcast_limit:
+        d = F.broadcast(d)
+    return diagnoses.join(d, keys, "left").withColumn("has_title", F.col("long_title").isNotNull())
+
+
+def untitled_codes(decoded: DataFrame) -> DataFrame:
+    """Rows and distinct codes without a title, per code version."""
+    return decoded.where(~F.col("has_title")).groupBy("icd_version").agg(
+        F.count(F.lit(1)).alias("rows_without_title"), F.count_distinct("icd_code").alias("codes_without_title")
+    )
