@@ -76,11 +76,18 @@ RAW_NEWS, CLEAN_NEWS, NEWS_REPORT = "raw_news", "clean_news", "news_report"
 # --------------------------------------------------------------------------- raw articles
 
 
-def latest_articles(feed: DataFrame) -> DataFrame:
+def latest_articles(feed: DataFrame, where: Column | None = None) -> DataFrame:
     """The raw news table as a full load of ``feed`` leaves it: one row per article key,
-    holding its latest load day; invalid and same-day conflicting rows never load."""
-    valid = validate_news(conform_news(feed)).where(F.col("reject_reason").isNull())
-    winners, _ = split_batch(valid.drop("reject_reason"), "article_id", "extraction_date", ARTICLE_KEY + ["counts"])
+    holding its latest load day; invalid and same-day conflicting rows never load.
+
+    ``where`` may test the parsed place, tone, themes and URL (see ``parse_articles``). All
+    of these come from key columns, which every version of a key shares, so the filter is
+    applied before the shuffle by key and only the matching articles travel.
+    """
+    valid = validate_news(conform_news(feed)).where(F.col("reject_reason").isNull()).drop("reject_reason")
+    if where is not None:
+        valid = parse_articles(valid).where(where).select(*valid.columns)
+    winners, _ = split_batch(valid, "article_id", "extraction_date", ARTICLE_KEY + ["counts"])
     return winners.select(*RAW_NEWS_COLUMNS, "article_id")
 
 
@@ -540,17 +547,47 @@ def news_weighted_report_job(spark: SparkSession, base: str) -> DataFrame:
     return pipe.report.read().select(*REPORT_COLUMNS)
 
 
+def route_articles_filter(routes: Sequence[str] = PACIFIC_CODES) -> Column:
+    return F.col("location_code").isin(list(routes)) & broad_port_filter()
+
+
 def report_rows(spark: SparkSession, base: str) -> DataFrame:
     """The weighted report computed in one plan from the delivered rows."""
-    return weighted_report(clean_articles(latest_articles(_feed(spark, base))))
+    return weighted_report(clean_articles(latest_articles(_feed(spark, base), route_articles_filter())))
+
+
+def scored_articles(cleaned: DataFrame) -> DataFrame:
+    """Articles the report counts, each with its weight."""
+    kept = cleaned.where(not_charged() & strict_port_filter() & (F.col("average_tone") < 0))
+    return kept.withColumn("weight", theme_weight(theme_count()))
+
+
+def disruption_score_from_articles(cleaned: DataFrame) -> DataFrame:
+    """The disruption score in one aggregation: summing each report group's count times its
+    weight equals summing the weights of the articles themselves."""
+    return (
+        scored_articles(cleaned)
+        .groupBy("news_date", "location_code")
+        .agg(F.sum("weight").cast("long").alias("disruption_score"))
+        .orderBy(F.col("disruption_score").desc(), "news_date", "location_code")
+    )
+
+
+def score_rows(spark: SparkSession, base: str) -> DataFrame:
+    feed = _feed(spark, base)
+    return disruption_score_from_articles(clean_articles(latest_articles(feed, route_articles_filter())))
 
 
 def port_disruption_score_job(spark: SparkSession, base: str) -> DataFrame:
-    return disruption_score(report_rows(spark, base))
+    return score_rows(spark, base)
+
+
+def theme_articles_filter() -> Column:
+    return F.col("location_code").isNotNull() & not_charged() & strict_port_filter()
 
 
 def theme_daily_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    return theme_daily_counts(latest_articles(_feed(spark, base)))
+    return theme_daily_counts(latest_articles(_feed(spark, base), theme_articles_filter()))
 
 
 def theme_series_filled_job(spark: SparkSession, base: str) -> DataFrame:
@@ -562,11 +599,11 @@ def theme_growth_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_two_back_job(spark: SparkSession, base: str) -> DataFrame:
-    return score_two_back(disruption_score(report_rows(spark, base)))
+    return score_two_back(score_rows(spark, base))
 
 
 def port_status_levels_job(spark: SparkSession, base: str) -> DataFrame:
-    return port_status(disruption_score(report_rows(spark, base)))
+    return port_status(score_rows(spark, base))
 
 
 def packed_field_check_job(spark: SparkSession, base: str) -> DataFrame:
@@ -578,7 +615,7 @@ def page_paragraphs_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_fetch_list_job(spark: SparkSession, base: str) -> DataFrame:
-    ranked = clean_articles(latest_articles(_feed(spark, base)))
+    ranked = clean_articles(latest_articles(_feed(spark, base), route_articles_filter()))
     return page_fetch_list(ranked, _pages(spark, base))
 
 
@@ -904,7 +941,8 @@ def top_story_report(raw: DataFrame, pages: DataFrame, model_factory=None, n: in
 
 
 def top_story_report_job(spark: SparkSession, base: str) -> DataFrame:
-    report = top_story_report(latest_articles(_feed(spark, base)), _pages(spark, base))
+    routes = F.col("location_code").isin(PACIFIC_CODES + ATLANTIC_CODES) & broad_port_filter() & (F.col("average_tone") < 0)
+    report = top_story_report(latest_articles(_feed(spark, base), routes), _pages(spark, base))
     path = f"{new_workspace(spark, 'top-stories')}/top_story_report"
     report.hint("rebalance", "news_date").write.mode("overwrite").partitionBy("route").parquet(path)
     return spark.read.parquet(path).select(*TOP_STORY_COLUMNS)
