@@ -270,27 +270,32 @@ def theme_daily_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def fill_series(counts: DataFrame, date_col: str, keys: Sequence[str], value: str) -> DataFrame:
+def fill_series(
+    counts: DataFrame, date_col: str, keys: Sequence[str], value: str, bounds: tuple | None = None
+) -> DataFrame:
     """Every observed date for every observed key combination, zero where no row exists.
 
-    The grid is built with equi-joins, not a Cartesian product: each key combination spans the
-    observed date range (two scalars read back), and a semi join on the observed dates keeps
-    only dates that occur somewhere. The observed-date list is bounded by the calendar.
+    The grid is built with equi-joins, not a Cartesian product: each key combination spans a
+    date range (two scalars read back), and a semi join on the observed dates keeps only
+    dates that occur somewhere. ``bounds`` may be any range covering the observed dates,
+    e.g. from a cheap scan of the input, so the counts are not computed twice.
     """
     keys = list(keys)
     dates = counts.select(date_col).distinct()
-    bounds = dates.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None:
+        row = dates.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
+        bounds = (row["lo"], row["hi"])
+    if bounds[0] is None:
         return counts.select(date_col, *keys, value).limit(0)
-    span = F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    span = F.explode(F.sequence(F.lit(bounds[0]), F.lit(bounds[1])))
     grid = counts.select(*keys).distinct().select(*keys, span.alias(date_col))
     grid = grid.join(F.broadcast(dates), date_col, "left_semi")
     filled = grid.join(counts.select(date_col, *keys, value), [date_col] + keys, "left")
     return filled.select(date_col, *keys, F.coalesce(F.col(value), F.lit(0)).cast("long").alias(value))
 
 
-def theme_series_filled(counts: DataFrame) -> DataFrame:
-    return fill_series(counts, "news_date", ["location_code", "theme_count"], "articles")
+def theme_series_filled(counts: DataFrame, bounds: tuple | None = None) -> DataFrame:
+    return fill_series(counts, "news_date", ["location_code", "theme_count"], "articles", bounds)
 
 
 def growth(series: DataFrame, keys: Sequence[str], date_col: str, value: str) -> DataFrame:
@@ -590,8 +595,16 @@ def theme_daily_counts_job(spark: SparkSession, base: str) -> DataFrame:
     return theme_daily_counts(latest_articles(_feed(spark, base), theme_articles_filter()))
 
 
+def theme_date_bounds(feed: DataFrame) -> tuple:
+    """News-date range of the valid, matching delivered rows: one scan, no shuffle. Every
+    counted article's date lies in it, since its key (and so its date) is among these rows."""
+    valid = validate_news(conform_news(feed)).where(F.col("reject_reason").isNull())
+    row = parse_articles(valid).where(theme_articles_filter()).agg(F.min("news_date"), F.max("news_date")).first()
+    return (row[0], row[1])
+
+
 def theme_series_filled_job(spark: SparkSession, base: str) -> DataFrame:
-    return theme_series_filled(theme_daily_counts_job(spark, base))
+    return theme_series_filled(theme_daily_counts_job(spark, base), theme_date_bounds(_feed(spark, base)))
 
 
 def theme_growth_job(spark: SparkSession, base: str) -> DataFrame:
