@@ -48,3 +48,11 @@ def run_checks(checks: Sequence[DataFrame]) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out.withColumn("passed", F.col("failures") == 0)
+
+
+def check_field_counts(lines: DataFrame, sep: str, expected: int, line_col: str = "line") -> DataFrame:
+    """Raw delimited lines that do not split into exactly ``expected`` fields; counting on
+    the raw text (before parsing) is what lets a ragged row be seen at all."""
+    import re
+
+    return lines.where(F.size(F.split(F.col(line_col), re.escape(sep))) != expected)

@@ -15,6 +15,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def scan_table(spark: SparkSession, name: str, where: str | None = None, **params) -> DataFrame:
+    """A catalog table, optionally filtered by a SQL predicate with named parameters
+    (``where="d >= :start", start=day``); values are bound, never pasted into the text."""
+    if where is None:
+        return spark.table(name)
+    return spark.sql(f"SELECT * FROM {name} WHERE {where}", args=params)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
