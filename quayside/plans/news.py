@@ -964,3 +964,46 @@ def top_story_report_job(spark: SparkSession, base: str) -> DataFrame:
 def article_summaries_job(spark: SparkSession, base: str) -> DataFrame:
     """Summaries of the top stories' text slice, one row per (route, day, rank)."""
     return top_story_report_job(spark, base).select("route", "news_date", "rank", "source_url", "summary")
+
+RAW_BACKFILL_STATUS_SQL = """
+WITH r AS (SELECT min(extraction_date) AS lo, max(extraction_date) AS hi FROM news_feed),
+days AS (SELECT CAST(unnest(generate_series(r.lo, r.hi, INTERVAL 1 DAY)) AS DATE) AS load_day FROM r),
+c AS (SELECT extraction_date AS load_day, count(*) AS n FROM news_feed GROUP BY extraction_date)
+SELECT d.load_day, CASE WHEN coalesce(c.n, 0) > 0 THEN 'loaded' ELSE 'missing' END AS status,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS rows_loaded
+FROM days d LEFT JOIN c ON c.load_day = d.load_day"""
+
+CLEAN_RANK_WITHOUT_PAGES_SQL = "WITH " + PARSED_ARTICLES_CTE + """
+SELECT news_date, extraction_date, country_code, location_code, themes, average_tone, positive_score,
+       negative_score, polarity, pacific, atlantic, cape, CAST(rank AS INTEGER) AS rank, source_url
+FROM cleaned"""
+
+TOP_STORIES_WITHOUT_SUMMARY_SQL = "WITH " + PARSED_ARTICLES_CTE + """,
+latest AS (
+    SELECT url, html, fetch_error FROM news_pages
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1
+),
+usable AS (
+    SELECT url FROM latest
+    WHERE html IS NOT NULL AND fetch_error IS NULL AND NOT contains(html, 'Client Error') AND NOT contains(html, 'OK XID')
+),
+cands AS (
+    SELECT 'pacific' AS route, * FROM parsed
+    WHERE location_code IN ('CA02','CA10','USCA','CH23','CH30','CH02','JA40','JA19','JA01')
+    UNION ALL
+    SELECT 'atlantic' AS route, * FROM parsed
+    WHERE location_code IN ('UKF2','UKN5','GM04','GM03','SP51','SP60','USNY','USGA','USFL','CA10','CA07')
+),
+kept AS (
+    SELECT c.* FROM cands c JOIN usable u ON u.url = c.source_url
+    WHERE (contains(themes, 'PORT') OR contains(themes, 'SHIPPING') OR contains(themes, 'MARITIME'))
+      AND NOT contains(themes, 'AIRPORT') AND average_tone < 0
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY route, news_date
+                                 ORDER BY theme_count DESC, negative_score DESC NULLS LAST, source_url, article_id) AS rank
+    FROM kept
+)
+SELECT route, news_date, CAST(rank AS INTEGER) AS rank, location_code, country_code, average_tone,
+       CAST(theme_count AS INTEGER) AS theme_count, source_url
+FROM ranked WHERE rank <= 3"""
