@@ -839,8 +839,7 @@ GROUP BY source_url"""
 def news_stream_refresh_job(spark: SparkSession, base: str, files_per_batch: int = 64) -> DataFrame:
     """Land each load day as its own folder, then stream the days through all three tables."""
     from quayside.sources.files import write_days
-    from quayside.sources.news import NEWS_FEED_SCHEMA
-    from quayside.streaming.loads import news_batch_handler, run_file_stream
+    from quayside.streaming.loads import stream_news
 
     feed = _feed(spark, base)
     ws = new_workspace(spark, "news-stream")
@@ -849,9 +848,7 @@ def news_stream_refresh_job(spark: SparkSession, base: str, files_per_batch: int
     pipe = NewsPipeline(spark, ws)
     first = feed.agg(F.min("extraction_date")).first()[0]
     pipe.seed_progress(first)
-    run_file_stream(
-        spark, landing, NEWS_FEED_SCHEMA, news_batch_handler(pipe, _pages(spark, base)), f"{ws}/checkpoint", files_per_batch
-    )
+    stream_news(pipe, landing, _pages(spark, base), f"{ws}/checkpoint", files_per_batch)
     return pipe.report.read().select(*REPORT_COLUMNS)
 
 

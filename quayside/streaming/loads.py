@@ -67,3 +67,22 @@ def event_batch_handler(pipeline) -> Callable[[DataFrame, int], None]:
             pipeline.progress.advance(RAW_EVENTS, last)
 
     return handle
+
+
+def stream_news(pipeline, landing: str, pages: DataFrame, checkpoint: str, files_per_batch: int | None = None) -> None:
+    """Consume the load days now in ``landing`` through the raw, cleaned and report tables.
+
+    The checkpoint remembers consumed files, so a later call picks up only new days.
+    """
+    from quayside.sources.news import NEWS_FEED_SCHEMA
+
+    run_file_stream(
+        pipeline.spark, landing, NEWS_FEED_SCHEMA, news_batch_handler(pipeline, pages), checkpoint, files_per_batch
+    )
+
+
+def stream_events(pipeline, landing: str, checkpoint: str, files_per_batch: int | None = None) -> None:
+    """Consume the event load days now in ``landing`` into the raw table and its summary."""
+    from quayside.sources.events import GEO_EVENTS_SCHEMA
+
+    run_file_stream(pipeline.spark, landing, GEO_EVENTS_SCHEMA, event_batch_handler(pipeline), checkpoint, files_per_batch)
