@@ -390,30 +390,6 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     return latest.where(ok)
 
 
-def top_story_candidates(raw: DataFrame, pages: DataFrame) -> DataFrame:
-    """Negative port articles with a usable page, once per route whose codes hold them."""
-    parsed = parse_articles(raw).where(broad_port_filter() & (F.col("average_tone") < 0))
-    routes = F.array(
-        F.when(F.col("location_code").isin(PACIFIC_CODES), F.lit("pacific")),
-        F.when(F.col("location_code").isin(ATLANTIC_CODES), F.lit("atlantic")),
-    )
-    with_route = parsed.withColumn("route", F.explode(F.filter(routes, lambda r: r.isNotNull())))
-    usable = usable_pages(pages).select(F.col("url").alias("source_url"), "html")
-    return with_route.join(usable, "source_url").withColumn("theme_count", theme_count())
-
-
-def top_stories(raw: DataFrame, pages: DataFrame, n: int = 3) -> DataFrame:
-    """Per route and day, the ``n`` usable negative articles with most scoring themes."""
-    cands = top_story_candidates(raw, pages)
-    w = Window.partitionBy("route", "news_date").orderBy(
-        F.col("theme_count").desc(),
-        F.col("negative_score").desc_nulls_last(),
-        F.col("source_url"),
-        F.col("article_id"),
-    )
-    return cands.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-
-
 # --------------------------------------------------------------------------- stored pipeline
 
 
