@@ -43,6 +43,32 @@ def offending_rows(df: DataFrame, violation: Column) -> DataFrame:
     return df.where(F.coalesce(violation, F.lit(False)))
 
 
+def model_checks(df: DataFrame, model: str, specs: Sequence[tuple]) -> DataFrame:
+    """All row-level checks of one table in one aggregation pass, one row per check.
+
+    ``specs`` holds (column, kind[, allowed]) with kind 'not_null', 'accepted' or
+    'negative'; each becomes ``model.column.kind``. Uniqueness needs its own grouping and
+    stays with ``check_unique``.
+    """
+    conds = []
+    for spec in specs:
+        col, kind = spec[0], spec[1]
+        x = F.col(col)
+        if kind == "not_null":
+            cond = x.isNull()
+        elif kind == "accepted":
+            cond = x.isNotNull() & ~x.isin(list(spec[2]))
+        elif kind == "negative":
+            cond = F.coalesce(x < 0, F.lit(False))
+        else:
+            raise ValueError(f"unknown check kind {kind!r}")
+        conds.append((f"{model}.{col}.{kind}", cond))
+    one = df.agg(*[F.count_if(c).alias(f"_c{i}") for i, (_, c) in enumerate(conds)])
+    pairs = F.array(*[F.struct(F.lit(n).alias("test"), F.col(f"_c{i}").cast("long").alias("failures"))
+                      for i, (n, _) in enumerate(conds)])
+    return one.select(F.explode(pairs).alias("_t")).select("_t.test", "_t.failures")
+
+
 def run_checks(checks: Sequence[DataFrame]) -> DataFrame:
     out = checks[0]
     for c in checks[1:]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import cents_ratio, clean_email, proper_case, round_cents, to_cents
-from quayside.operators.quality import check_accepted, check_negative, check_not_null, check_unique, run_checks
+from quayside.operators.quality import check_unique, model_checks, run_checks
 from quayside.sources.files import publish_view
 from quayside.sources.tables import new_workspace, read_table
 
@@ -92,38 +92,27 @@ def campaign_performance(campaigns: DataFrame, clicks: DataFrame, conversions: D
 
 
 def marketing_checks(raw: dict[str, DataFrame], staged: dict[str, DataFrame], mart: DataFrame) -> DataFrame:
-    """The marketing data tests; one row per test with its failure count."""
+    """The marketing data tests; one row per test with its failure count.
+
+    Row-level checks of each table run in one aggregation pass over it; each uniqueness
+    check is one grouped aggregate on its key.
+    """
     ids = {"customers": "customer_id", "campaigns": "campaign_id", "ad_clicks": "click_id", "conversions": "conversion_id"}
-    checks = []
+    specs: dict[str, list] = {f"{p}_{n}": [(k, "not_null")] for n, k in ids.items() for p in ("raw", "stg")}
+    specs["mart"] = [("campaign_id", "not_null"), ("start_date", "not_null"), ("status", "accepted", STATUSES),
+                     ("avg_cost_per_conversion", "negative"), ("q_converted_users", "negative")]
+    specs["stg_customers"] += [("signup_date", "not_null")]
+    specs["stg_conversions"] += [(c, "not_null") for c in ("click_id", "customer_id", "campaign_id", "conversion_date")]
+    specs["stg_conversions"] += [("conversion_type", "accepted", CONVERSION_TYPES)]
+    specs["stg_ad_clicks"] += [(c, "not_null") for c in ("campaign_id", "customer_id", "click_date")]
+    specs["stg_ad_clicks"] += [("device", "accepted", DEVICES), ("cost_usd", "negative")]
+    specs["stg_campaigns"] += [("channel", "accepted", CHANNELS), ("status", "accepted", STATUSES)]
+    frames = {f"raw_{n}": raw[n] for n in ids} | {f"stg_{n}": staged[n] for n in ids} | {"mart": mart}
+    checks = [model_checks(frames[m], m, s) for m, s in specs.items()]
     for name, key in ids.items():
-        for prefix, frames in (("raw", raw), ("stg", staged)):
-            model = f"{prefix}_{name}"
-            checks.append(check_unique(frames[name], key, f"{model}.{key}.unique"))
-            checks.append(check_not_null(frames[name], key, f"{model}.{key}.not_null"))
+        for prefix, source in (("raw", raw), ("stg", staged)):
+            checks.append(check_unique(source[name], key, f"{prefix}_{name}.{key}.unique"))
     checks.append(check_unique(mart, "campaign_id", "mart.campaign_id.unique"))
-    checks.append(check_not_null(mart, "campaign_id", "mart.campaign_id.not_null"))
-    for model, frame, cols in (
-        ("stg_customers", staged["customers"], ["signup_date"]),
-        ("stg_conversions", staged["conversions"], ["click_id", "customer_id", "campaign_id", "conversion_date"]),
-        ("stg_ad_clicks", staged["ad_clicks"], ["campaign_id", "customer_id", "click_date"]),
-        ("mart", mart, ["start_date"]),
-    ):
-        for c in cols:
-            checks.append(check_not_null(frame, c, f"{model}.{c}.not_null"))
-    for model, frame, col, allowed in (
-        ("stg_campaigns", staged["campaigns"], "channel", CHANNELS),
-        ("stg_campaigns", staged["campaigns"], "status", STATUSES),
-        ("mart", mart, "status", STATUSES),
-        ("stg_conversions", staged["conversions"], "conversion_type", CONVERSION_TYPES),
-        ("stg_ad_clicks", staged["ad_clicks"], "device", DEVICES),
-    ):
-        checks.append(check_accepted(frame, col, allowed, f"{model}.{col}.accepted"))
-    for model, frame, col in (
-        ("stg_ad_clicks", staged["ad_clicks"], "cost_usd"),
-        ("mart", mart, "avg_cost_per_conversion"),
-        ("mart", mart, "q_converted_users"),
-    ):
-        checks.append(check_negative(frame, col, f"{model}.{col}.negative"))
     return run_checks(checks)
 
 
