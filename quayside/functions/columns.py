@@ -122,3 +122,13 @@ def cents_ratio(cents: str | Column, count: str | Column) -> Column:
     mag = F.floor((F.abs(s) * 2 + n) / (n * 2)).cast("long")
     q = F.when(s < 0, -mag).otherwise(mag)
     return F.when(n > 0, q.cast("double") / F.lit(100.0))
+
+
+def strip_chars(c: str | Column, pattern: str = r"[\s-]") -> Column:
+    """Text with every match of ``pattern`` removed (by default spaces and dashes)."""
+    return F.regexp_replace(col_of(c), pattern, "")
+
+
+def shift_day(c: str | Column, days: int) -> Column:
+    """The date ``days`` later (negative for earlier); the clock is never read here."""
+    return F.date_add(col_of(c), days)

@@ -178,3 +178,22 @@ def trim_tails(df: DataFrame, item: str, value: str, top: int = 6, lo: float = 0
     return stats.join(trimmed, item, "left").select(
         item, "n", "mean", "p1", "p99", F.coalesce("kept", F.lit(0)).cast("long").alias("kept"), "trimmed_mean"
     )
+
+
+def crosstab_share(df: DataFrame, row: str, col: str) -> DataFrame:
+    """Percent of each ``col`` value within each ``row`` value, zero cells included, so each
+    row value's shares sum to 100. Rows with a NULL in either column are left out.
+
+    The column values present are read back first (a category list, bounded by design) and
+    each row value is expanded to all of them, so zero cells need no Cartesian join.
+    """
+    rows = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+    counts = rows.groupBy(row, col).agg(F.count(F.lit(1)).alias("_n"))
+    values = sorted(r[0] for r in counts.select(col).distinct().collect())
+    totals = counts.groupBy(row).agg(F.sum("_n").alias("_total"))
+    if not values:
+        return totals.select(row, F.lit(None).cast("string").alias(col), F.lit(None).cast("double").alias("share_percent"))
+    grid = totals.withColumn(col, F.explode(F.array(*[F.lit(v) for v in values])))
+    return grid.join(counts, [row, col], "left").select(
+        row, col, (F.coalesce("_n", F.lit(0)) * 100.0 / F.col("_total")).alias("share_percent")
+    )

@@ -299,23 +299,11 @@ def category_value_counts(patients: DataFrame, admissions: DataFrame, diagnoses:
 
 
 def admission_type_gender_share(admissions: DataFrame, patients: DataFrame) -> DataFrame:
-    """Gender shares within each admission type, zero cells included.
-
-    The genders present are a handful of values read back first; each admission type is
-    expanded to all of them, so no Cartesian join is needed to fill zero cells.
-    """
+    """Gender shares within each admission type, zero cells included."""
     rows = admissions.select("subject_id", "admission_type").join(
         patients.where(F.col("gender").isNotNull()).select("subject_id", "gender"), "subject_id"
     )
-    counts = rows.groupBy("admission_type", "gender").agg(F.count(F.lit(1)).alias("n"))
-    genders = sorted(r[0] for r in counts.select("gender").distinct().collect())
-    if not genders:
-        return counts.select("admission_type", "gender", F.lit(None).cast("double").alias("share_percent")).limit(0)
-    totals = counts.groupBy("admission_type").agg(F.sum("n").alias("_total"))
-    grid = totals.withColumn("gender", F.explode(F.array(*[F.lit(g) for g in genders])))
-    return grid.join(counts, ["admission_type", "gender"], "left").select(
-        "admission_type", "gender", (F.coalesce("n", F.lit(0)) * 100.0 / F.col("_total")).alias("share_percent")
-    )
+    return profile.crosstab_share(rows, "admission_type", "gender")
 
 
 def age_box_stats(admissions: DataFrame, patients: DataFrame, icustays: DataFrame) -> DataFrame:
