@@ -124,13 +124,14 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     )
     q = q.select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    joined = df.where(F.col(value).isNotNull()).join(F.broadcast(q), by)
+    # One statistics row per group; AQE broadcasts it when its measured size is small.
+    joined = df.where(F.col(value).isNotNull()).join(q, by)
     x = F.col(value).cast("double")
     whiskers = joined.groupBy(by).agg(
         F.min(F.when(x >= F.col("q1") - 1.5 * F.col("iqr"), x)).alias("lower_whisker"),
         F.max(F.when(x <= F.col("q3") + 1.5 * F.col("iqr"), x)).alias("upper_whisker"),
     )
-    with_w = joined.join(F.broadcast(whiskers), by)
+    with_w = joined.join(whiskers, by)
     outliers = with_w.groupBy(by).agg(
         F.count_if((x < F.col("lower_whisker")) | (x > F.col("upper_whisker"))).alias("outliers")
     )
@@ -165,6 +166,7 @@ def trim_tails(df: DataFrame, item: str, value: str, top: int = 6, lo: float = 0
     rows = df.where(F.col(item).isNotNull())
     counts = rows.groupBy(item).agg(F.count(F.lit(1)).alias("_rows"))
     kept_items = counts.orderBy(F.col("_rows").desc(), F.col(item)).limit(top).select(item)
+    # Both broadcasts hold at most ``top`` rows.
     vals = rows.join(F.broadcast(kept_items), item, "left_semi").where(
         F.col(value).isNotNull() & ~F.isnan(F.col(value))
     ).select(item, F.col(value).cast("double").alias("_v"))

@@ -289,6 +289,7 @@ def fill_series(
         return counts.select(date_col, *keys, value).limit(0)
     span = F.explode(F.sequence(F.lit(bounds[0]), F.lit(bounds[1])))
     grid = counts.select(*keys).distinct().select(*keys, span.alias(date_col))
+    # At most one row per calendar day between the bounds: a proven, small broadcast.
     grid = grid.join(F.broadcast(dates), date_col, "left_semi")
     filled = grid.join(counts.select(date_col, *keys, value), [date_col] + keys, "left")
     return filled.select(date_col, *keys, F.coalesce(F.col(value), F.lit(0)).cast("long").alias(value))
@@ -863,7 +864,7 @@ def backfill_status(
         "load_day",
         F.when(F.col("rows_loaded") > 0, "loaded").otherwise("missing").alias("status"),
         F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     from quayside.operators.merge import _path_exists
 
     arrived = status.where("status = 'loaded'").select("load_day")
