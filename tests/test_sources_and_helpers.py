@@ -80,3 +80,23 @@ def test_scan_table_binds_parameters(spark):
     df = spark.createDataFrame([(1,), (5,)], "x long")
     df.createOrReplaceTempView("quayside_scan_test")
     assert scan_table(spark, "quayside_scan_test", "x >= :lo", lo=3).count() == 1
+
+
+def test_fetch_pages_records_failures(spark):
+    from quayside.sources.archives import fetch_pages
+
+    # Made-up pages and errors for the test; no network is used.
+    def fetcher(url: str):
+        if url.endswith("/boom"):
+            raise TimeoutError("timed out")
+        if url.endswith("/gone"):
+            return 404, "not here"
+        return 200, f"<p>{url}</p>"
+
+    urls = spark.createDataFrame([("https://a.example/ok",), ("https://a.example/boom",), ("https://a.example/gone",),
+                                  ("https://a.example/ok",), (None,)], "url string")
+    rows = {r.url: r for r in fetch_pages(urls, fetcher).collect()}
+    assert set(rows) == {"https://a.example/ok", "https://a.example/boom", "https://a.example/gone"}
+    assert rows["https://a.example/ok"].html == "<p>https://a.example/ok</p>"
+    assert rows["https://a.example/boom"].html is None and "TimeoutError" in rows["https://a.example/boom"].fetch_error
+    assert rows["https://a.example/gone"].http_status == 404 and rows["https://a.example/gone"].html is None
