@@ -981,3 +981,55 @@ ranked AS (
 SELECT route, news_date, CAST(rank AS INTEGER) AS rank, location_code, country_code, average_tone,
        CAST(theme_count AS INTEGER) AS theme_count, source_url
 FROM ranked WHERE rank <= 3"""
+
+
+QUARANTINE_COLUMNS = [
+    "extraction_date", "reject_reason", "pub_date", "numarts", "counts", "themes", "locations", "persons",
+    "organizations", "tone", "cameoeventids", "sources", "sourceurls",
+]
+
+
+def news_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered rows the raw load rejected, with the reason, per load day."""
+    pipe = run_pipeline(spark, base, RAW_NEWS)
+    if not pipe.quarantine.exists():
+        return spark.createDataFrame([], "extraction_date date, reject_reason string").select(
+            *[F.lit(None).alias(c) for c in QUARANTINE_COLUMNS]
+        ).limit(0)
+    return pipe.quarantine.read().select(*QUARANTINE_COLUMNS)
+
+
+def backfill_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """Loaded and missing days and the success rate of a backfill over all delivered days."""
+    return backfill_summary(raw_backfill_status_job(spark, base))
+
+
+NEWS_QUARANTINE_SQL = """
+WITH conformed AS (
+    SELECT extraction_date, pub_date, numarts,
+           NULLIF(counts, 'nan') AS counts, NULLIF(themes, 'nan') AS themes, NULLIF(locations, 'nan') AS locations,
+           NULLIF(persons, 'nan') AS persons, NULLIF(organizations, 'nan') AS organizations, NULLIF(tone, 'nan') AS tone,
+           NULLIF(cameoeventids, 'nan') AS cameoeventids, NULLIF(sources, 'nan') AS sources,
+           NULLIF(sourceurls, 'nan') AS sourceurls
+    FROM news_feed
+),
+checked AS (
+    SELECT *, CASE WHEN pub_date IS NULL THEN 'missing pub_date'
+                   WHEN length(CAST(pub_date AS VARCHAR)) <> 8
+                        OR try_strptime(CAST(pub_date AS VARCHAR), '%Y%m%d') IS NULL THEN 'pub_date is not a yyyyMMdd day'
+                   WHEN extraction_date IS NULL THEN 'missing extraction_date' END AS reject_reason
+    FROM conformed
+),
+conflicts AS (
+    SELECT * FROM checked WHERE reject_reason IS NULL
+    QUALIFY count(DISTINCT coalesce('v' || counts, '')) OVER (
+        PARTITION BY pub_date, numarts, themes, locations, persons, organizations, tone, cameoeventids, sources,
+                     sourceurls, extraction_date) > 1
+)
+SELECT extraction_date, reject_reason, pub_date, numarts, counts, themes, locations, persons, organizations, tone,
+       cameoeventids, sources, sourceurls
+FROM checked WHERE reject_reason IS NOT NULL
+UNION ALL
+SELECT extraction_date, 'conflicting rows for one key on one day', pub_date, numarts, counts, themes, locations, persons,
+       organizations, tone, cameoeventids, sources, sourceurls
+FROM conflicts"""
