@@ -64,6 +64,13 @@ class PartitionedTable:
     spark: SparkSession
     path: str
     partition_col: str
+    # Rows are sorted by this column within each written file, so Parquet row-group ranges
+    # stay tight and filters on it (pushed to the scan) skip most row groups.
+    cluster_col: str | None = None
+
+    def _clustered(self, df: DataFrame) -> DataFrame:
+        out = df.hint("rebalance", self.partition_col)
+        return out.sortWithinPartitions(self.partition_col, self.cluster_col) if self.cluster_col else out
 
     def exists(self) -> bool:
         return _path_exists(self.spark, self.path)
@@ -85,14 +92,14 @@ class PartitionedTable:
         stage = None
         if reads_self:
             stage = f"{self.path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-            df.hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(stage)
+            self._clustered(df).write.mode("overwrite").partitionBy(part).parquet(stage)
             source = self.spark.read.schema(df.schema).parquet(stage).select(*df.columns)
         else:
             source = df.persist(StorageLevel.MEMORY_AND_DISK)
         present = {r[0] for r in source.select(part).distinct().collect()}
         if present:
             (
-                source.hint("rebalance", part)
+                self._clustered(source)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(part)

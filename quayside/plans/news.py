@@ -407,7 +407,7 @@ class NewsPipeline:
         self.spark = spark
         self.ws = workspace.rstrip("/")
         self.routes = list(routes)
-        self.raw = PartitionedTable(spark, f"{self.ws}/raw_news", "extraction_date")
+        self.raw = PartitionedTable(spark, f"{self.ws}/raw_news", "extraction_date", "news_date")
         self.clean = PartitionedTable(spark, f"{self.ws}/clean_news", "news_date")
         self.report = PartitionedTable(spark, f"{self.ws}/news_report", "news_date")
         self.quarantine = PartitionedTable(spark, f"{self.ws}/news_quarantine", "extraction_date")
