@@ -87,3 +87,16 @@ def test_moved_key_clears_its_old_partition(spark):
     # An older version arriving late loses to the stored newer one.
     upsert_latest(table, spark.createDataFrame([(1, "old", d1)], "k long, v string, day date"), "k", "day")
     assert [tuple(r) for r in table.read().select("k", "v", "day").collect()] == [(1, "b", d2)]
+
+
+def test_event_quarantine_holds_only_rejected_rows(spark, odd):
+    q = events.event_quarantine_job(spark, odd)
+    reasons = {r.reject_reason for r in q.select("reject_reason").distinct().collect()}
+    assert reasons <= {"missing global_event_id", "day is not a yyyyMMdd day", "missing extraction_date",
+                       "conflicting rows for one event id on one day"}
+    conflicts = q.where(F.col("reject_reason").startswith("conflicting"))
+    per_group = conflicts.groupBy("global_event_id", "extraction_date").agg(
+        F.count_distinct(F.col("num_mentions"), F.col("num_articles"), F.col("avg_tone"), F.col("num_sources")).alias("v"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    assert per_group.where("n < 2").count() == 0
