@@ -20,7 +20,7 @@ RANGE_ROWS = 20_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, max_repeats: float) -> DataFrame:
-    """Adds ``target`` to one row per source (source, source_size).
+    """Adds ``target`` to one row per source (source, name, source_size).
 
     Sources in code point order, null last, take the weights in turn and split ``share`` of the
     whole size by them. No target exceeds ``max_repeats`` times its source; what is cut off goes
@@ -41,7 +41,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     level = (F.col("budget") - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(rest)
     levels = ranked.withColumn("level", level)
     target = F.least("cap", F.max("level").over(whole) * F.col("weight"))
-    return levels.select("source", "source_size", target.alias("target"))
+    return levels.select("source", "name", "source_size", target.alias("target"))
 
 
 def mix_sources(
@@ -64,23 +64,24 @@ def mix_sources(
     size = word_count(F.col("text")) if size is None else size
     row_id = column(id_col)
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 1)
-    rows = packed(docs, size=size, source=column(source_col).cast("string"), key=key, row_id=row_id)
+    # A key without nulls: the join below and the sums after it then share one exchange.
+    source = column(source_col).cast("string")
+    named = F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+    rows = packed(docs, size=size, name=named, key=key, row_id=row_id)
     # Sizes are needed twice; as a narrow table they are taken from the texts once.
-    slim = stored(rows.select("row_id", "source", "key", "size"), "mix-sizes")
-    sizes = stored(slim.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows")), "mix-sources")
+    slim = stored(docs.select(source.alias("source"), named.alias("name"), key.alias("key"), size.alias("size")), "mix-sizes")
+    sizes = slim.groupBy("source", "name").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows"))
+    sizes = stored(sizes, "mix-sources")
     n = sizes.agg(F.sum("rows")).first()[0] or 0
     bits = max(0, math.ceil(math.log2(max(1, n / RANGE_ROWS))))
     rows, slim = (d.withColumn("range", F.shiftright("key", 63 - bits) if bits else F.lit(0).cast("long")) for d in (rows, slim))
-    earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = slim.groupBy("source", "range").agg(F.sum("size").alias("n"))
+    earlier = Window.partitionBy("name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = slim.groupBy("name", "range").agg(F.sum("size").alias("n"))
     ranges = ranges.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
     targets = source_targets(sizes.drop("rows"), weights, share, max_repeats)
-    plan = ranges.alias("r").join(targets.alias("t"), F.expr("r.source <=> t.source")).select(
-        "r.source", "range", "offset", "source_size", "target"
-    )
-    running = Window.partitionBy("source", "range").orderBy("key", "row_id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.withColumn("before", F.coalesce(F.sum("size").over(running), F.lit(0)))
-    mixed = placed.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source AND d.range = p.range"))
+    planned = rows.join(ranges.join(targets.drop("source"), "name"), ["name", "range"])
+    running = Window.partitionBy("name", "range").orderBy("key", "row_id").rowsBetween(Window.unboundedPreceding, -1)
+    mixed = planned.withColumn("before", F.coalesce(F.sum("size").over(running), F.lit(0)))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     left = F.col("target") - epochs * F.col("source_size")
     extra = (F.col("offset") + F.col("before") + F.col("size") / 2 <= left) & (left > 0)
