@@ -26,7 +26,7 @@ SHINGLE_WORDS = 5
 LINK_PERCENT = 75
 TREES = 16
 #: Documents and shingles of a node that is compared exhaustively.
-NODE_DOCS, NODE_SHINGLES = 500, 1_000_000
+NODE_DOCS, NODE_SHINGLES = 2000, 1_000_000
 #: Branches of a larger node, and steps after which its documents are so alike that comparing
 #: each block of them with one common member suffices.
 BRANCHES, MOST_STEPS = 2, 12
@@ -135,13 +135,14 @@ def linked(ids: np.ndarray, shingles: np.ndarray, firsts: np.ndarray) -> tuple[n
     shared = np.bincount(row)[row] > 1 if len(row) else np.zeros(0, bool)
     row, doc = row[shared], doc[order][shared]
     row = np.cumsum(np.r_[0, row[1:] != row[:-1]]) if len(row) else row
-    common = np.zeros((m, m), np.float64)
+    common = np.zeros((m, m), np.float32)
     step = max(1, 4_000_000 // m)
     for a in range(0, int(row[-1]) + 1 if len(row) else 0, step):
         i, j = np.searchsorted(row, [a, a + step])
         held = np.zeros((min(step, int(row[-1]) + 1 - a), m), np.float32)
         held[row[i:j] - a, doc[i:j]] = 1
         common += held.T @ held
+    common = common.astype(np.int64)
     union = sizes[:, None] + sizes[None, :] - common
     link = (100 * common >= LINK_PERCENT * union) & (union > 0)
     label = np.arange(m)
@@ -198,9 +199,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     marked = stored(marked.select("doc_id", "set.*"), "shingle-sets")
     alike = marked.where("n > 0").groupBy("one", "two").agg(F.min("doc_id").alias("first_id"))
     alike = stored(alike, "equal-sets")
-    sets = marked.where("n > 0").join(alike.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    firsts = alike.select(F.col("first_id").alias("doc_id"))
+    sets = marked.where("n > 0").select("doc_id", "n", "least").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = stored(sets, "distinct-sets")
     roots = [F.xxhash64(F.lit(t), F.col("least")[2 * t], F.col("least")[2 * t + 1]) for t in range(TREES)]
-    members = sets.select(F.explode(F.array(*roots)).alias("node"), "doc_id", "n")
+    members = stored(sets.select(F.explode(F.array(*roots)).alias("node"), "doc_id", "n"), "branches")
     leaves = []
     for _ in range(MOST_STEPS):
         small, members = branch(members, sets)
