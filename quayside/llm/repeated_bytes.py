@@ -84,7 +84,7 @@ def runs_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The 100-byte strings that stand nowhere earlier, as runs (doc_id, at, n). Rows (key, piece,
-    doc_id, at) come sorted by key; shards of whole keys are worked on one at a time."""
+    again, doc_id, at) come sorted by key; shards of whole keys are worked on one at a time."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -105,6 +105,20 @@ def first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shard_firsts(table: pa.Table) -> pa.RecordBatch:
+    """A key's only text repeats nothing unless the key's own string recurs in it: all its strings
+    are first ones. The others are sorted."""
+    keys = table["key"].to_numpy()
+    new = np.r_[True, keys[1:] != keys[:-1], True]
+    alone = new[:-1] & new[1:] & ~table["again"].to_numpy()
+    single, table = table.filter(pa.array(alone)), table.filter(pa.array(~alone))
+    strings = np.array([len(p) for p in single["piece"].to_pylist()], np.int64) - REPEAT_BYTES + 1
+    runs = [(single["doc_id"].to_numpy(), single["at"].to_numpy(), strings)]
+    if len(table):
+        runs.append(sorted_firsts(table))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*runs)], ["doc_id", "at", "n"])
+
+
+def sorted_firsts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pieces = table["piece"].to_pylist()
     data = np.frombuffer(b"".join(pieces), np.uint8)
     sizes = np.array([len(p) for p in pieces])
@@ -122,9 +136,7 @@ def shard_firsts(table: pa.Table) -> pa.RecordBatch:
     ranked = np.lexsort((place, doc))
     doc, place = doc[ranked], place[ranked]
     begins = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1)][: len(doc)])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(doc[begins]), pa.array(place[begins]), pa.array(np.diff(np.r_[begins, len(doc)]))], ["doc_id", "at", "n"]
-    )
+    return doc[begins], place[begins], np.diff(np.r_[begins, len(doc)])
 
 
 @F.arrow_udf("array<struct<one: bigint, two: bigint>>")
@@ -148,7 +160,11 @@ def without_repeats(texts: pa.Array, runs: pa.Array, firsts: pa.Array) -> pa.Arr
     and those of them that are the first of their kind."""
     kept, removed = [], []
     for text, run, first in zip(texts, runs, firsts):
-        data, run = text.as_py() or b"", run.as_py() or []
+        data, run = text.as_py() or b"", run.as_py()
+        if not run:
+            kept.append(data)
+            removed.append([])
+            continue
         change = np.zeros(len(data) + 1, np.int64)
         for sign, spans in ((1, run), (-1, first.as_py() or [])):
             for s in spans:
@@ -177,14 +193,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     runs = docs.select("doc_id", F.explode(runs_of(F.col("text"))).alias("run")).select("doc_id", "run.*")
     repeated = runs.groupBy("key").agg(F.sum(F.when(F.col("again"), 2).otherwise(1)).alias("times")).where("times > 1")
     suspects = runs.join(repeated.select("key"), "key", "left_semi")
-    suspects = stored(suspects.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n", "key")).alias("runs")), "suspect-runs")
+    suspects = stored(suspects.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n", "key", "again")).alias("runs")), "suspect-runs")
     cut = docs.join(suspects, "doc_id").select("doc_id", F.col("text").cast("binary").alias("data"), F.explode("runs").alias("run"))
     piece = F.substring("data", F.col("run.at").cast("int") + 1, (F.col("run.n") + REPEAT_BYTES - 1).cast("int"))
-    pieces = cut.select("run.key", "doc_id", "run.at", piece.alias("piece")).groupBy("key", "piece")
-    pieces = stored(pieces.agg(F.min(F.struct("doc_id", "at")).alias("first")).select("key", "piece", "first.*"), "pieces")
+    pieces = cut.select("run.key", "doc_id", "run.at", "run.again", piece.alias("piece")).groupBy("key", "piece")
+    pieces = pieces.agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("again").alias("again"))
+    pieces = stored(pieces.select("key", "piece", "again", "first.*"), "pieces")
     crowded = stored(pieces.groupBy("key").count().where(F.col("count") > KEY_TEXTS).select("key"), "crowded-keys")
     shards = pieces.join(crowded, "key", "left_anti").repartition("key").sortWithinPartitions("key")
-    firsts = shards.select("key", "piece", "doc_id", "at").mapInArrow(first_places, "doc_id bigint, at bigint, n bigint")
+    firsts = shards.select("key", "piece", "again", "doc_id", "at").mapInArrow(first_places, "doc_id bigint, at bigint, n bigint")
     strings = pieces.join(crowded, "key", "left_semi").select("doc_id", "at", F.posexplode(string_hashes("piece")).alias("i", "hash"))
     alone = strings.groupBy("hash").agg(F.min(F.struct("doc_id", (F.col("at") + F.col("i")).alias("at"))).alias("first"))
     firsts = firsts.union(alone.select("first.doc_id", "first.at", F.lit(1).cast("long")))
@@ -192,9 +209,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     marked = docs.join(suspects.join(firsts, "doc_id", "left"), "doc_id", "left")
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     spans = F.transform("runs", lambda r: F.struct(r["at"].alias("at"), r["n"].alias("n")))
-    touched = marked.where("runs IS NOT NULL").withColumn("result", without_repeats(data, spans, F.col("firsts")))
-    whole = marked.where("runs IS NULL").select("doc_id", "text", data.alias("kept"), F.array().cast("array<struct<start: bigint, stop: bigint>>").alias("removed"))
-    return touched.select("doc_id", "text", "result.kept", "result.removed").unionByName(whole)
+    return marked.select("doc_id", "text", without_repeats(data, spans, F.col("firsts")).alias("result")).select(
+        "doc_id", "text", "result.kept", "result.removed"
+    )
 
 
 def repeated_bytes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
