@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.llm import words
 from quayside.llm.components import connected_components
@@ -27,14 +28,17 @@ LINK_PERCENT = 75
 TREES = 16
 #: Documents and shingles of a node that is compared exhaustively.
 NODE_DOCS, NODE_SHINGLES = 2000, 1_000_000
-#: Branches of a larger node, and steps after which its documents are so alike that comparing
-#: each block of them with one common member suffices.
-BRANCHES, MOST_STEPS = 2, 12
+#: Every so many of the larger nodes have two branches, the others one: a pair at the threshold is
+#: then expected to go on together in one branch.
+TWO_BRANCHES_IN = 3
+#: A node with this share of its parent's documents holds near-equal ones, as does one after the
+#: most steps. Blocks of them are compared with one common member each.
+ALIKE_SHARE, MOST_STEPS = 0.9, 12
 
 _random = np.random.default_rng(11)
 PLACES = _random.integers(1, 1 << 63, SHINGLE_WORDS + 1, np.uint64) | np.uint64(1)
 ORDERS = _random.integers(1, 1 << 63, 2 * TREES, np.uint64) | np.uint64(1)
-SET_SCHEMA = "struct<n: bigint, one: bigint, two: bigint, least: array<bigint>>"
+SET_TYPE = T.StructType().add("n", "long").add("one", "long").add("two", "long").add("least", T.ArrayType(T.LongType()))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +66,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return shingles[new], np.searchsorted(text[new], np.arange(len(count) + 1))
 
 
-@F.arrow_udf(SET_SCHEMA)
+@F.arrow_udf(SET_TYPE)
 def set_marks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Size of each text's set, a 128-bit digest of it, and its least shingle in each random order."""
     for batch in batches:
@@ -91,24 +95,31 @@ def set_marks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def branch(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Splits ``members`` (node, doc_id, n) into those of small nodes and, a step further, those of
-    large ones. Nodes of one document are dropped."""
+    """Splits ``members`` (node, doc_id, n, parent: documents of the node above) into those to be
+    compared and, a step further, those of large nodes. Nodes of one document are dropped."""
     sizes = members.groupBy("node").agg(
-        F.count(F.lit(1)).alias("docs"), F.sum("n").alias("shingles"), F.try_sum(F.shiftright(F.xxhash64("doc_id"), 12)).alias("who")
+        F.count(F.lit(1)).alias("docs"),
+        F.sum("n").alias("shingles"),
+        F.max("parent").alias("parent"),
+        F.try_sum(F.shiftright(F.xxhash64("doc_id"), 12)).alias("who"),
     )
     small = (F.col("docs") <= NODE_DOCS) & (F.col("shingles") <= NODE_SHINGLES) | (F.col("docs") == 2)
-    sizes = stored(sizes.where("docs > 1").withColumn("small", small), "nodes")
+    alike = ~small & F.coalesce(F.col("docs") >= ALIKE_SHARE * F.col("parent"), F.lit(False))
+    sizes = stored(sizes.where("docs > 1").withColumns({"small": small, "alike": alike}), "nodes")
     # The same documents often meet in several trees; comparing them once is enough.
     once = sizes.where("small").groupBy("docs", "shingles", "who").agg(F.min("node").alias("node"))
-    leaves = members.join(once.select("node"), "node", "left_semi")
+    leaves = members.join(once.select("node"), "node", "left_semi").select("node", "doc_id", "n")
     large = sizes.where("NOT small")
     if large.isEmpty():
         return leaves, None
-    steps = members.join(large.select("node"), "node", "left_semi").join(sets.select("doc_id", "least"), "doc_id")
-    steps = steps.withColumn("way", F.explode(F.array(*[F.lit(k) for k in range(BRANCHES)])))
+    leaves = leaves.union(alike_blocks(members.join(large.where("alike").select("node"), "node", "left_semi")))
+    steps = members.drop("parent").join(large.where("NOT alike").select("node", F.col("docs").alias("parent")), "node")
+    two = F.pmod(F.xxhash64("node"), F.lit(TWO_BRANCHES_IN)) == 0
+    steps = steps.withColumn("way", F.explode(F.when(two, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
     order = F.pmod(F.xxhash64("node", "way"), F.lit(len(ORDERS))).cast("int")
     token = F.element_at("least", order + 1)
-    return leaves, steps.select(F.xxhash64("node", "way", token).alias("node"), "doc_id", "n")
+    steps = steps.join(sets.select("doc_id", "least"), "doc_id")
+    return leaves, steps.select(F.xxhash64("node", "way", token).alias("node"), "doc_id", "n", "parent")
 
 
 def alike_blocks(members: DataFrame) -> DataFrame:
@@ -203,7 +214,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sets = marked.where("n > 0").select("doc_id", "n", "least").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = stored(sets, "distinct-sets")
     roots = [F.xxhash64(F.lit(t), F.col("least")[2 * t], F.col("least")[2 * t + 1]) for t in range(TREES)]
-    members = stored(sets.select(F.explode(F.array(*roots)).alias("node"), "doc_id", "n"), "branches")
+    members = stored(sets.select(F.explode(F.array(*roots)).alias("node"), "doc_id", "n", F.lit(None).cast("long").alias("parent")), "branches")
     leaves = []
     for _ in range(MOST_STEPS):
         small, members = branch(members, sets)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.llm import words
 from quayside.llm.frames import column, packed, unpacked
@@ -57,7 +58,7 @@ def text_measures(batch: pa.Array) -> np.ndarray:
     return np.concatenate(rows) if rows else np.zeros((0, 1), np.float32)
 
 
-@F.arrow_udf("array<float>")
+@F.arrow_udf(T.ArrayType(T.FloatType()))
 def measures_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         rows = text_measures(batch)

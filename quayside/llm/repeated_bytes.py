@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.llm import words
 from quayside.llm.frames import stored
@@ -27,7 +28,7 @@ REPEAT_BYTES, GRAM_BYTES = 100, 32
 KEY_TEXTS = 5000
 SHARD_BYTES = 1 << 20
 
-RUNS = "array<struct<key: bigint, at: bigint, n: bigint, again: boolean>>"
+RUNS = T.ArrayType(T.StructType().add("key", "long").add("at", "long").add("n", "long").add("again", "boolean"))
 RUN_TYPE = pa.struct([("key", pa.int64()), ("at", pa.int64()), ("n", pa.int64()), ("again", pa.bool_())])
 
 
@@ -139,7 +140,7 @@ def sorted_firsts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc[begins], place[begins], np.diff(np.r_[begins, len(doc)])
 
 
-@F.arrow_udf("array<struct<one: bigint, two: bigint>>")
+@F.arrow_udf(T.ArrayType(T.StructType().add("one", "long").add("two", "long")))
 def string_hashes(pieces: pa.Array) -> pa.Array:
     """128-bit hashes of all 100-byte strings of each piece."""
     lists = []
@@ -154,7 +155,7 @@ def string_hashes(pieces: pa.Array) -> pa.Array:
 SPAN = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 
 
-@F.arrow_udf("struct<kept: binary, removed: array<struct<start: bigint, stop: bigint>>>")
+@F.arrow_udf(T.StructType().add("kept", "binary").add("removed", T.ArrayType(T.StructType().add("start", "long").add("stop", "long"))))
 def without_repeats(texts: pa.Array, runs: pa.Array, firsts: pa.Array) -> pa.Array:
     """What is left of each text, and the spans removed, from its runs of strings that may repeat
     and those of them that are the first of their kind."""
