@@ -155,7 +155,8 @@ def vendor_risk(
     limit: float = SPLIT_LIMIT,
     days: int = SPLIT_DAYS,
 ) -> DataFrame:
-    """Weighted share of inflated, outlier and split purchases per vendor, and its level.
+    """Weighted share of inflated, outlier and split purchases per vendor, and its level. The
+    split share is one of the vendor's purchases under the limit, 0 if it has none.
 
     Item statistics join back to the purchases once; whether a purchase lies in a reported
     split window is decided on the pair's daily rows, whose window looks ``days`` ahead.
@@ -178,12 +179,13 @@ def vendor_risk(
         F.count_if(F.coalesce(inflated, F.lit(False))).alias("_inf"),
         F.count_if(F.coalesce(_outlier_flag(z), F.lit(False))).alias("_out"),
         F.count_if(F.coalesce(split, F.lit(False))).alias("_split"),
+        F.count_if(F.coalesce(F.col("amount") < limit, F.lit(False))).alias("_under"),
     )
     shares = per.select(
         "vendor", "n",
         (F.col("_inf") / F.col("n")).alias("inflated_share"),
         (F.col("_out") / F.col("n")).alias("outlier_share"),
-        (F.col("_split") / F.col("n")).alias("split_share"),
+        F.coalesce(F.try_divide("_split", "_under"), F.lit(0.0)).alias("split_share"),
     )
     w1, w2, w3 = weights
     score = F.lit(100.0) * (

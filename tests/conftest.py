@@ -26,6 +26,7 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[8]")
         .appName("quayside-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
