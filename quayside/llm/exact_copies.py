@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from quayside.llm.frames import stored
 from quayside.sources.tables import new_workspace
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without room reserved for each of its many partitions.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 FILES_PER_BATCH = 1000
 
 
@@ -47,8 +50,9 @@ def update_groups(arriving: DataFrame, folder: str, digest: Callable[[Column], C
     def write(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{folder}/groups/batch={batch}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (
             groups.writeStream.outputMode("update")
@@ -59,7 +63,8 @@ def update_groups(arriving: DataFrame, folder: str, digest: Callable[[Column], C
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     kind = "digest string, best struct<shorter: int, keep_id: bigint, file: string>, group_size bigint, batch bigint"
     latest = F.max_by(F.struct("best", "group_size"), "batch").alias("now")
     return spark.read.schema(kind).parquet(f"{folder}/groups").groupBy("digest").agg(latest).select("digest", "now.*")
