@@ -9,23 +9,28 @@ with a progress table, one batch of load days at a time.
 from __future__ import annotations
 
 import datetime
+import logging
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.functions.columns import field, finite_double
 from quayside.functions.html import paragraph_list, paragraph_text
-from quayside.operators.merge import PartitionedTable, split_batch, upsert_latest
+from quayside.operators.merge import PartitionedTable, _path_exists, split_batch, upsert_latest
 from quayside.sources.news import (
     ARTICLE_KEY,
+    NEWS_FEED_SCHEMA,
     RAW_NEWS_COLUMNS,
     conform_news,
     validate_news,
 )
 from quayside.sources.tables import new_workspace, read_table
-from quayside.streaming.progress import ProgressTable
+from quayside.streaming.progress import ProgressTable, day_batches, pending_days
+
+log = logging.getLogger(__name__)
 
 # Location codes of ports on each shipping route (CA10 lies on both).
 PACIFIC_CODES = ["CA02", "CA10", "USCA", "CH23", "CH30", "CH02", "JA40", "JA19", "JA01"]
@@ -458,7 +463,12 @@ class NewsPipeline:
         for t in tables:
             self.progress.seed(t, first_day - datetime.timedelta(days=1))
 
-    def run(
+    def run(self, feed: DataFrame, pages: DataFrame | None = None, through: str = NEWS_REPORT) -> None:
+        """Process the next delivered load day after the recorded progress, and no other."""
+        days = pending_days(feed, self._recorded(through))
+        self.load_days(feed, days[:1], pages, through)
+
+    def catch_up(
         self,
         feed: DataFrame,
         pages: DataFrame | None = None,
@@ -466,31 +476,36 @@ class NewsPipeline:
         days_per_batch: int | None = None,
         last_day: datetime.date | None = None,
     ) -> None:
-        """Process the load days after the recorded progress, in ascending batches.
+        """Process every delivered load day after the recorded progress, up to ``last_day``."""
+        days = pending_days(feed, self._recorded(through), last_day)
+        self.load_days(feed, days, pages, through, days_per_batch)
+
+    def _recorded(self, through: str) -> datetime.date:
+        stages = [RAW_NEWS, CLEAN_NEWS, NEWS_REPORT]
+        return min(self.progress.last_day(s) for s in stages[: stages.index(through) + 1])
+
+    def load_days(
+        self,
+        feed: DataFrame,
+        days: Sequence[datetime.date],
+        pages: DataFrame | None = None,
+        through: str = NEWS_REPORT,
+        days_per_batch: int | None = None,
+    ) -> None:
+        """Load whole load days in batches of ascending days.
 
-        ``through`` stops after the raw or cleaned stage. Progress of each stage is recorded
-        only after that stage's tables are written, so a rerun repeats unrecorded days.
+        ``through`` stops after the raw or cleaned stage. Each stage records its days only after
+        its tables are written, so a rerun repeats unrecorded days.
         """
-        stages = [RAW_NEWS] + ([CLEAN_NEWS] if through in (CLEAN_NEWS, NEWS_REPORT) else [])
-        stages += [NEWS_REPORT] if through == NEWS_REPORT else []
-        if last_day is None:
-            last_day = feed.agg(F.max("extraction_date")).first()[0]
-        if last_day is None:
-            return
-        start = min(self.progress.next_day(s) for s in stages)
-        step = days_per_batch or ((last_day - start).days + 1)
-        while start <= last_day:
-            end = min(last_day, start + datetime.timedelta(days=step - 1))
-            batch = feed.where(F.col("extraction_date").between(F.lit(start), F.lit(end)))
-            dates = self.load_raw_batch(batch)
-            self.progress.advance(RAW_NEWS, end)
-            if CLEAN_NEWS in stages:
+        for batch in day_batches(days, days_per_batch):
+            dates = self.load_raw_batch(feed.where(F.col("extraction_date").isin(batch)))
+            self.progress.advance(RAW_NEWS, batch)
+            if through in (CLEAN_NEWS, NEWS_REPORT):
                 self.refresh_clean(dates, pages)
-                self.progress.advance(CLEAN_NEWS, end)
-            if NEWS_REPORT in stages:
+                self.progress.advance(CLEAN_NEWS, batch)
+            if through == NEWS_REPORT:
                 self.refresh_report(dates)
-                self.progress.advance(NEWS_REPORT, end)
-            start = end + datetime.timedelta(days=1)
+                self.progress.advance(NEWS_REPORT, batch)
 
 
 # --------------------------------------------------------------------------- jobs over a table folder
@@ -509,7 +524,7 @@ def run_pipeline(spark: SparkSession, base: str, through: str, days_per_batch: i
     pipe = NewsPipeline(spark, new_workspace(spark, "news"))
     first = feed.agg(F.min("extraction_date")).first()[0]
     pipe.seed_progress(first)
-    pipe.run(feed, _pages(spark, base), through=through, days_per_batch=days_per_batch)
+    pipe.catch_up(feed, _pages(spark, base), through=through, days_per_batch=days_per_batch)
     return pipe
 
 
@@ -813,7 +828,7 @@ GROUP BY source_url"""
 # --------------------------------------------------------------------------- streams, progress, backfill
 
 
-def news_stream_refresh_job(spark: SparkSession, base: str, files_per_batch: int = 64) -> DataFrame:
+def news_stream_refresh_job(spark: SparkSession, base: str, days_per_batch: int = 64) -> DataFrame:
     """Land each load day as its own folder, then stream the days through all three tables."""
     from quayside.sources.files import write_days
     from quayside.streaming.loads import stream_news
@@ -821,11 +836,11 @@ def news_stream_refresh_job(spark: SparkSession, base: str, files_per_batch: int
     feed = _feed(spark, base)
     ws = new_workspace(spark, "news-stream")
     landing = f"{ws}/landing"
-    write_days(conform_news(feed), landing, "extraction_date")
+    write_days(feed, landing, "extraction_date")
     pipe = NewsPipeline(spark, ws)
     first = feed.agg(F.min("extraction_date")).first()[0]
     pipe.seed_progress(first)
-    stream_news(pipe, landing, _pages(spark, base), f"{ws}/checkpoint", files_per_batch)
+    stream_news(pipe, landing, _pages(spark, base), f"{ws}/checkpoint", days_per_batch)
     return pipe.report.read().select(*REPORT_COLUMNS)
 
 
@@ -837,48 +852,59 @@ def load_progress_state_job(spark: SparkSession, base: str) -> DataFrame:
     feed = _feed(spark, base)
     news_pipe = NewsPipeline(spark, ws)
     news_pipe.seed_progress(feed.agg(F.min("extraction_date")).first()[0])
-    news_pipe.run(feed, _pages(spark, base), through=NEWS_REPORT)
+    news_pipe.catch_up(feed, _pages(spark, base), through=NEWS_REPORT)
     geo = read_table(spark, base, "geo_events")
     event_pipe = EventPipeline(spark, ws)
     event_pipe.progress.seed(RAW_EVENTS, geo.agg(F.min("extraction_date")).first()[0] - datetime.timedelta(days=1))
-    event_pipe.run(geo, summarise=False)
+    event_pipe.catch_up(geo, summarise=False)
     return event_pipe.progress.read()
 
 
 def backfill_status(
     pipe: NewsPipeline, feed: DataFrame, start: datetime.date, end: datetime.date, log_path: str
 ) -> DataFrame:
-    """Load the days of [start, end] not loaded yet and report every calendar day's status.
+    """Load the days of [start, end] not loaded yet and report every calendar day's outcome.
 
-    A day without rows is 'missing' and does not stop the others; days in the load log are
-    skipped, so a second backfill of the same range loads nothing twice.
+    A day is 'loaded', 'missing' (nothing was delivered) or 'failed' (its load raised an error,
+    which is logged). Neither stops the other days. Days in the load log are skipped, so a second
+    backfill of the same range loads nothing twice and tries failed days again.
     """
     spark = pipe.spark
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("load_day"))
-    counts = (
-        feed.where(F.col("extraction_date").between(F.lit(start), F.lit(end)))
-        .groupBy(F.col("extraction_date").alias("load_day"))
-        .agg(F.count(F.lit(1)).alias("rows_loaded"))
-    )
-    status = days.join(counts, "load_day", "left").select(
-        "load_day",
-        F.when(F.col("rows_loaded") > 0, "loaded").otherwise("missing").alias("status"),
-        F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
-    )
-    from quayside.operators.merge import _path_exists
-
-    arrived = status.where("status = 'loaded'").select("load_day")
+    in_range = feed.where(F.col("extraction_date").between(F.lit(start), F.lit(end)))
+    delivered = {r[0]: r[1] for r in in_range.groupBy("extraction_date").agg(F.count(F.lit(1))).collect()}
+    loaded = {}
     if _path_exists(spark, log_path):
-        arrived = arrived.join(spark.read.parquet(log_path), "load_day", "left_anti")
-    todo = [r[0] for r in arrived.collect()]
-    if todo:
-        pipe.load_raw_batch(feed.where(F.col("extraction_date").isin(todo)))
-        spark.createDataFrame([(d,) for d in todo], "load_day date").write.mode("append").parquet(log_path)
-    return status
+        loaded = {r.load_day: r.rows_loaded for r in spark.read.parquet(log_path).collect()}
+    todo = sorted(delivered.keys() - loaded.keys())
+    done = _load_what_loads(pipe, feed, todo)
+    if done:
+        rows = [(day, delivered[day]) for day in done]
+        spark.createDataFrame(rows, "load_day date, rows_loaded long").coalesce(1).write.mode("append").parquet(log_path)
+        loaded |= dict(rows)
+    days = [start + datetime.timedelta(days=i) for i in range((end - start).days + 1)]
+    outcome = [
+        (day, "loaded" if day in loaded else "failed" if day in delivered else "missing", loaded.get(day, 0)) for day in days
+    ]
+    return spark.createDataFrame(outcome, "load_day date, status string, rows_loaded long")
+
+
+def _load_what_loads(pipe: NewsPipeline, feed: DataFrame, days: list[datetime.date]) -> list[datetime.date]:
+    """Load ``days`` together; if that fails, halve them until only the failing days are left out."""
+    if not days:
+        return []
+    try:
+        pipe.load_raw_batch(feed.where(F.col("extraction_date").isin(days)))
+        return days
+    except Exception as error:
+        if len(days) == 1:
+            log.warning("load day %s failed: %s", days[0], error)
+            return []
+    half = len(days) // 2
+    return _load_what_loads(pipe, feed, days[:half]) + _load_what_loads(pipe, feed, days[half:])
 
 
 def backfill_summary(status: DataFrame) -> DataFrame:
-    """Days loaded, days missing and the success rate of a backfill."""
+    """Days loaded, days missing and the success rate of a backfill; failed days count as neither."""
     return status.agg(
         F.count_if(F.col("status") == "loaded").alias("loaded_days"),
         F.count_if(F.col("status") == "missing").alias("missing_days"),
@@ -993,9 +1019,8 @@ def news_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
     """Delivered rows the raw load rejected, with the reason, per load day."""
     pipe = run_pipeline(spark, base, RAW_NEWS)
     if not pipe.quarantine.exists():
-        return spark.createDataFrame([], "extraction_date date, reject_reason string").select(
-            *[F.lit(None).alias(c) for c in QUARANTINE_COLUMNS]
-        ).limit(0)
+        fields = {f.name: f for f in NEWS_FEED_SCHEMA.fields} | {"reject_reason": T.StructField("reject_reason", T.StringType())}
+        return spark.createDataFrame([], T.StructType([fields[c] for c in QUARANTINE_COLUMNS]))
     return pipe.quarantine.read().select(*QUARANTINE_COLUMNS)
 
 

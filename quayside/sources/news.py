@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from quayside.functions.columns import yyyymmdd_to_date
 from quayside.operators.merge import null_safe_key
+from quayside.sources.tables import typed_columns
 
 NEWS_FEED_SCHEMA = T.StructType(
     [
@@ -46,25 +47,23 @@ RAW_NEWS_COLUMNS = ["news_date", "numarts", "counts"] + ARTICLE_KEY[2:] + ["extr
 
 
 def conform_news(df: DataFrame) -> DataFrame:
-    """Enforce the declared column order and types; 'nan' text becomes NULL."""
-    cols = []
-    for f in NEWS_FEED_SCHEMA.fields:
-        c = F.col(f.name).cast(f.dataType)
-        if f.name in STRING_COLUMNS:
-            c = F.when(c == F.lit("nan"), F.lit(None).cast("string")).otherwise(c)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+    """Enforce the declared column order and types; 'nan' text becomes NULL. ``cast_error`` tells
+    which value does not fit its type."""
+    return typed_columns(df, NEWS_FEED_SCHEMA).withColumns(
+        {c: F.when(F.col(c) != F.lit("nan"), F.col(c)) for c in STRING_COLUMNS}
+    )
 
 
 def validate_news(df: DataFrame) -> DataFrame:
-    """Adds ``news_date``, ``article_id`` and ``reject_reason`` (NULL for valid rows)."""
+    """For rows of ``conform_news``: adds ``news_date``, ``article_id`` and ``reject_reason`` (NULL for valid rows)."""
     news_date = yyyymmdd_to_date("pub_date")
     return df.withColumns(
         {
             "news_date": news_date,
             "article_id": null_safe_key(ARTICLE_KEY),
-            "reject_reason": F.when(F.col("pub_date").isNull(), F.lit("missing pub_date"))
+            "reject_reason": F.when(F.col("cast_error").isNotNull(), F.col("cast_error"))
+            .when(F.col("pub_date").isNull(), F.lit("missing pub_date"))
             .when(news_date.isNull(), F.lit("pub_date is not a yyyyMMdd day"))
             .when(F.col("extraction_date").isNull(), F.lit("missing extraction_date")),
         }
-    )
+    ).drop("cast_error")

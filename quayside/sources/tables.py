@@ -7,6 +7,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -23,6 +25,22 @@ def scan_table(spark: SparkSession, name: str, where: str | None = None, **param
     return spark.sql(f"SELECT * FROM {name} WHERE {where}", args=params)
 
 
+def typed_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` in its order and types, and ``cast_error``: NULL, or which value
+    of the row does not fit its type. Such a value becomes NULL instead of ending the job."""
+    delivered = {f.name: f.dataType for f in df.schema.fields}
+    errors = [
+        F.when(
+            F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(),
+            F.concat(F.lit(f"{f.name} is not {f.dataType.simpleString()}: "), F.col(f.name).cast("string")),
+        )
+        for f in schema.fields
+        if delivered[f.name] != f.dataType
+    ]
+    columns = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    return df.select(*columns, F.coalesce(*errors, F.lit(None).cast("string")).alias("cast_error"))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

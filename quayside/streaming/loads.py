@@ -1,35 +1,42 @@
 """The daily loads as Structured Streaming jobs over a landing folder of load days.
 
-Each micro-batch goes through the same idempotent upserts as the batch loads, via
-``foreachBatch``; the stream's checkpoint remembers which files were consumed, and the
-progress table is written last. Replaying a batch after a failure rewrites the same rows.
-No watermark is used: late corrections must overwrite, not be dropped.
+The stream tells which load days have new files; its checkpoint remembers the files it has seen.
+Those days are then read whole from the landing folder, in ascending order, and go through the same
+idempotent loads as the batch jobs, so it does not matter how a day's rows are split over files. A
+day's folder should be complete when it lands. Progress is recorded last, and replaying a batch
+after a failure rewrites the same rows. No watermark is used: late corrections must overwrite, not
+be dropped.
 """
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.sources.events import GEO_EVENTS_SCHEMA
+from quayside.sources.news import NEWS_FEED_SCHEMA
 
-def run_file_stream(
+
+def stream_load_days(
     spark: SparkSession,
     landing: str,
     schema: T.StructType,
-    handle_batch: Callable[[DataFrame, int], None],
+    load_days: Callable[[DataFrame, list[datetime.date]], None],
     checkpoint: str,
-    files_per_batch: int | None = None,
 ) -> None:
-    """Consume every file now in ``landing`` in order of arrival, then stop."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(landing)
+    """Pass the landing table and its load days with new files to ``load_days``, then stop."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days = sorted(r[0] for r in batch.distinct().collect() if r[0] is not None)
+        if days:
+            load_days(spark.read.parquet(landing), days)
+
+    new_files = spark.readStream.schema(schema).parquet(landing).select("extraction_date")
     query = (
-        stream.writeStream.foreachBatch(handle_batch)
+        new_files.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -37,52 +44,19 @@ def run_file_stream(
     query.awaitTermination()
 
 
-def news_batch_handler(pipeline, pages: DataFrame) -> Callable[[DataFrame, int], None]:
-    """Raw upsert, then cleaned and report rows of every touched news date, then progress."""
-    from quayside.plans.news import CLEAN_NEWS, NEWS_REPORT, RAW_NEWS
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        last = batch.agg(F.max("extraction_date")).first()[0]
-        if last is None:
-            return
-        dates = pipeline.load_raw_batch(batch)
-        pipeline.refresh_clean(dates, pages)
-        pipeline.refresh_report(dates)
-        for table in (RAW_NEWS, CLEAN_NEWS, NEWS_REPORT):
-            if pipeline.progress.last_day(table) < last:
-                pipeline.progress.advance(table, last)
-
-    return handle
-
-
-def event_batch_handler(pipeline) -> Callable[[DataFrame, int], None]:
-    from quayside.plans.events import RAW_EVENTS
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        last = batch.agg(F.max("extraction_date")).first()[0]
-        if last is None:
-            return
-        pipeline.load_batch(batch, summarise=True)
-        if pipeline.progress.last_day(RAW_EVENTS) < last:
-            pipeline.progress.advance(RAW_EVENTS, last)
+def stream_news(pipeline, landing: str, pages: DataFrame, checkpoint: str, days_per_batch: int | None = None) -> None:
+    """Take the load days now in ``landing`` through the raw, cleaned and report tables."""
 
-    return handle
+    def load(feed: DataFrame, days: list[datetime.date]) -> None:
+        pipeline.load_days(feed, days, pages, days_per_batch=days_per_batch)
 
+    stream_load_days(pipeline.spark, landing, NEWS_FEED_SCHEMA, load, checkpoint)
 
-def stream_news(pipeline, landing: str, pages: DataFrame, checkpoint: str, files_per_batch: int | None = None) -> None:
-    """Consume the load days now in ``landing`` through the raw, cleaned and report tables.
-
-    The checkpoint remembers consumed files, so a later call picks up only new days.
-    """
-    from quayside.sources.news import NEWS_FEED_SCHEMA
-
-    run_file_stream(
-        pipeline.spark, landing, NEWS_FEED_SCHEMA, news_batch_handler(pipeline, pages), checkpoint, files_per_batch
-    )
 
+def stream_events(pipeline, landing: str, checkpoint: str, days_per_batch: int | None = None) -> None:
+    """Take the event load days now in ``landing`` into the raw table and its summary."""
 
-def stream_events(pipeline, landing: str, checkpoint: str, files_per_batch: int | None = None) -> None:
-    """Consume the event load days now in ``landing`` into the raw table and its summary."""
-    from quayside.sources.events import GEO_EVENTS_SCHEMA
+    def load(events: DataFrame, days: list[datetime.date]) -> None:
+        pipeline.load_days(events, days, days_per_batch)
 
-    run_file_stream(pipeline.spark, landing, GEO_EVENTS_SCHEMA, event_batch_handler(pipeline), checkpoint, files_per_batch)
+    stream_load_days(pipeline.spark, landing, GEO_EVENTS_SCHEMA, load, checkpoint)

@@ -24,12 +24,12 @@ def test_news_raw_rerun_and_batches_agree(spark, sf0001):
     first = feed.agg(F.min("extraction_date")).first()[0]
     whole = news.NewsPipeline(spark, new_workspace(spark, "t-news-whole"))
     whole.seed_progress(first)
-    whole.run(feed, through=news.RAW_NEWS)
+    whole.catch_up(feed, through=news.RAW_NEWS)
     want = _rows(whole.raw_rows(), news.RAW_NEWS_COLUMNS)
 
     weekly = news.NewsPipeline(spark, new_workspace(spark, "t-news-weekly"))
     weekly.seed_progress(first)
-    weekly.run(feed, through=news.RAW_NEWS, days_per_batch=45)
+    weekly.catch_up(feed, through=news.RAW_NEWS, days_per_batch=45)
     assert _rows(weekly.raw_rows(), news.RAW_NEWS_COLUMNS) == want
 
     # Replaying every delivered row again, and one old day on its own, changes nothing.
@@ -46,13 +46,13 @@ def test_news_restart_after_unrecorded_day(spark, sf0001):
     pipe = news.NewsPipeline(spark, new_workspace(spark, "t-news-stop"))
     pipe.seed_progress(first)
     pages = spark.read.parquet(f"{sf0001}/news_pages.parquet")
-    pipe.run(feed.where(F.col("extraction_date") <= F.lit(mid)), pages, through=news.NEWS_REPORT, last_day=mid)
+    pipe.catch_up(feed.where(F.col("extraction_date") <= F.lit(mid)), pages, through=news.NEWS_REPORT, last_day=mid)
     # A stop after writing the next day but before recording it.
     nxt = mid + datetime.timedelta(days=1)
     dates = pipe.load_raw_batch(feed.where(F.col("extraction_date") == F.lit(nxt)))
     pipe.refresh_clean(dates, spark.read.parquet(f"{sf0001}/news_pages.parquet"))
     assert pipe.progress.next_day(news.RAW_NEWS) == nxt
-    pipe.run(feed, spark.read.parquet(f"{sf0001}/news_pages.parquet"), through=news.NEWS_REPORT)
+    pipe.catch_up(feed, spark.read.parquet(f"{sf0001}/news_pages.parquet"), through=news.NEWS_REPORT)
     full = news.report_rows(spark, sf0001)
     assert _rows(pipe.report.read(), news.REPORT_COLUMNS) == _rows(full, news.REPORT_COLUMNS)
 
@@ -67,7 +67,7 @@ def test_event_load_keeps_latest_version(spark, odd):
     geo = spark.read.parquet(f"{odd}/geo_events.parquet")
     pipe = events.EventPipeline(spark, new_workspace(spark, "t-events"))
     pipe.progress.seed(events.RAW_EVENTS, geo.agg(F.min("extraction_date")).first()[0] - datetime.timedelta(days=1))
-    pipe.run(geo, days_per_batch=40)
+    pipe.catch_up(geo, days_per_batch=40)
     cols = ["global_event_id", "extraction_date", "num_mentions", "avg_tone"]
     assert _rows(pipe.raw.read(), cols) == _rows(events.latest_events(geo), cols)
     before = _rows(pipe.summary.read(), events.SUMMARY_COLUMNS)
@@ -100,3 +100,65 @@ def test_event_quarantine_holds_only_rejected_rows(spark, odd):
         F.count(F.lit(1)).alias("n"),
     )
     assert per_group.where("n < 2").count() == 0
+
+
+FIRST_DAY = datetime.date(2024, 3, 1)
+
+
+def _feed(spark, counts_by_day, pub_date="20240301"):
+    """Made-up articles: per load day, the counts of its rows, each row with its own number of articles."""
+    rows = [
+        (pub_date, n, counts, "PORT;", None, None, None, "1,2,3,4,5,6", None, "a.example", "https://a.example/1",
+         FIRST_DAY + datetime.timedelta(days=day))
+        for day, rows_of_day in counts_by_day.items()
+        for n, counts in rows_of_day
+    ]
+    columns = "pub_date string, numarts int, counts string, themes string, locations string, persons string, " \
+        "organizations string, tone string, cameoeventids string, sources string, sourceurls string, extraction_date date"
+    return spark.createDataFrame(rows, columns)
+
+
+def test_run_takes_the_next_day_and_records_each_day(spark):
+    feed = _feed(spark, {0: [(1, "a")], 1: [(2, "b")], 3: [(3, "c")]})
+    pipe = news.NewsPipeline(spark, new_workspace(spark, "t-next-day"))
+    pipe.seed_progress(FIRST_DAY)
+    pipe.run(feed, through=news.RAW_NEWS)
+    assert pipe.raw_rows().count() == 1
+    assert pipe.progress.last_day(news.RAW_NEWS) == FIRST_DAY
+    pipe.catch_up(feed, through=news.RAW_NEWS)
+    assert pipe.raw_rows().count() == 3
+    recorded = pipe.progress.records().where(f"table_name = '{news.RAW_NEWS}'")
+    assert recorded.count() == 1 + 3  # the starting point and one record for each load day
+    pipe.progress.advance(news.RAW_NEWS, [FIRST_DAY])
+    assert pipe.progress.last_day(news.RAW_NEWS) == FIRST_DAY + datetime.timedelta(days=3)
+
+
+def test_malformed_value_is_quarantined(spark):
+    feed = _feed(spark, {0: [(1, "a")]}).union(_feed(spark, {1: [(2, "b")]}, pub_date="March"))
+    ws = new_workspace(spark, "t-malformed")
+    pipe = news.NewsPipeline(spark, ws)
+    status = news.backfill_status(pipe, feed, FIRST_DAY, FIRST_DAY + datetime.timedelta(days=2), f"{ws}/log")
+    assert [r.status for r in status.orderBy("load_day").collect()] == ["loaded", "loaded", "missing"]
+    assert [r.reject_reason for r in pipe.quarantine.read().collect()] == ["pub_date is not int: March"]
+    assert pipe.raw_rows().count() == 1
+
+
+def test_failed_day_leaves_the_others_and_is_tried_again(spark, monkeypatch):
+    feed = _feed(spark, {0: [(1, "a")], 1: [(2, "b")], 2: [(3, "c")]})
+    ws = new_workspace(spark, "t-failed-day")
+    pipe = news.NewsPipeline(spark, ws)
+    load = pipe.load_raw_batch
+
+    def failing(batch):
+        if not batch.where("numarts = 2").isEmpty():
+            raise RuntimeError("made-up storage error")
+        return load(batch)
+
+    last = FIRST_DAY + datetime.timedelta(days=2)
+    monkeypatch.setattr(pipe, "load_raw_batch", failing)
+    status = news.backfill_status(pipe, feed, FIRST_DAY, last, f"{ws}/log")
+    assert [r.status for r in status.orderBy("load_day").collect()] == ["loaded", "failed", "loaded"]
+    monkeypatch.undo()
+    status = news.backfill_status(pipe, feed, FIRST_DAY, last, f"{ws}/log")
+    assert [r.status for r in status.orderBy("load_day").collect()] == ["loaded"] * 3
+    assert pipe.raw_rows().count() == 3

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from quayside.plans import events, news
@@ -26,11 +28,11 @@ def test_news_stream_resumes_from_checkpoint(spark, sf0001):
     pipe = news.NewsPipeline(spark, ws)
     pipe.seed_progress(lo)
     write_days(conform_news(feed.where(F.col("extraction_date") <= F.lit(mid))), f"{ws}/landing", "extraction_date")
-    stream_news(pipe, f"{ws}/landing", pages, f"{ws}/checkpoint", files_per_batch=30)
+    stream_news(pipe, f"{ws}/landing", pages, f"{ws}/checkpoint", days_per_batch=30)
     assert pipe.progress.last_day(news.NEWS_REPORT) == mid
     # Later days arrive; the next run consumes only them.
     write_days(conform_news(feed.where(F.col("extraction_date") > F.lit(mid))), f"{ws}/landing", "extraction_date")
-    stream_news(pipe, f"{ws}/landing", pages, f"{ws}/checkpoint", files_per_batch=30)
+    stream_news(pipe, f"{ws}/landing", pages, f"{ws}/checkpoint", days_per_batch=30)
     assert pipe.progress.last_day(news.NEWS_REPORT) == hi
     assert _rows(pipe.report.read(), news.REPORT_COLUMNS) == _rows(news.report_rows(spark, sf0001), news.REPORT_COLUMNS)
 
@@ -39,13 +41,28 @@ def test_event_stream_equals_batch_load(spark, odd):
     geo = spark.read.parquet(f"{odd}/geo_events.parquet")
     ws = new_workspace(spark, "t-event-stream")
     pipe = events.EventPipeline(spark, ws)
-    import datetime
-
     pipe.progress.seed(events.RAW_EVENTS, geo.agg(F.min("extraction_date")).first()[0] - datetime.timedelta(days=1))
     write_days(conform_events(geo), f"{ws}/landing", "extraction_date")
-    stream_events(pipe, f"{ws}/landing", f"{ws}/checkpoint", files_per_batch=50)
+    stream_events(pipe, f"{ws}/landing", f"{ws}/checkpoint", days_per_batch=50)
     cols = ["global_event_id", "extraction_date", "num_mentions", "goldstein_scale", "action_geo_lat"]
     assert _rows(pipe.raw.read(), cols) == _rows(events.latest_events(geo), cols)
     assert _rows(pipe.summary.read(), events.SUMMARY_COLUMNS) == _rows(
         events.event_daily_summary(events.latest_events(geo)), events.SUMMARY_COLUMNS
     )
+
+
+def test_conflict_split_over_files_is_quarantined(spark, odd):
+    """Two different rows of one event and day, in two files, give what one batch gives."""
+    geo = spark.read.parquet(f"{odd}/geo_events.parquet").where("global_event_id IS NOT NULL")
+    day = geo.agg(F.min("extraction_date")).first()[0]
+    one = geo.where(F.col("extraction_date") == F.lit(day)).limit(1).persist()
+    ws = new_workspace(spark, "t-split-day")
+    for mentions in (101, 102):  # made-up corrections
+        rows = one.withColumn("num_mentions", F.lit(mentions))
+        rows.write.mode("append").partitionBy("extraction_date").parquet(f"{ws}/landing")
+    pipe = events.EventPipeline(spark, ws)
+    pipe.progress.seed(events.RAW_EVENTS, day - datetime.timedelta(days=1))
+    stream_events(pipe, f"{ws}/landing", f"{ws}/checkpoint", days_per_batch=1)
+    assert not pipe.raw.exists() or pipe.raw.read().isEmpty()
+    assert {r.num_mentions for r in pipe.quarantine.read().collect()} == {101, 102}
+    assert pipe.progress.last_day(events.RAW_EVENTS) == day
