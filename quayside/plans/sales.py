@@ -3,44 +3,18 @@ into intro and outro render records for their project."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quayside.functions.columns import first_word
 
-# Fields of one requested property in a quote request, as the request tool sends them.
-# The price is a number; every other field is text.
-QUOTE_ITEM_SCHEMA = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("tipo_propiedad", T.StringType()),
-            T.StructField("identificador_propiedad", T.StringType()),
-            T.StructField("nombre_proyecto", T.StringType()),
-            T.StructField("tipo_division", T.StringType()),
-            T.StructField("identificador_division", T.StringType()),
-            T.StructField("precio_propiedad_usd", T.DoubleType()),
-            T.StructField("cantidad_parqueos", T.StringType()),
-            T.StructField("cantidad_bodegas", T.StringType()),
-            T.StructField("cantidad_años_credito", T.StringType()),
-            T.StructField("anios_credito", T.StringType()),
-            T.StructField("porcentaje_enganche", T.StringType()),
-            T.StructField("url_planos", T.StringType()),
-            T.StructField("metros_cuadrados_propiedad", T.StringType()),
-            T.StructField("metros_cuadrados", T.StringType()),
-            T.StructField("comentarios", T.StringType()),
-            T.StructField("comentarios_extras", T.StringType()),
-            T.StructField("nombre_cliente", T.StringType()),
-        ]
-    )
+# One requested property of a quote request's JSON payload.
+QUOTE_ITEM_SCHEMA = (
+    "property_type: string, property_identifier: string, project: string, division_type: string, division_identifier: string, "
+    "price_usd: double, parking_spaces: int, storage_units: int, credit_years: int, down_payment_percent: double, "
+    "floor_plan_url: string, square_meters: double, comments: string"
 )
 
-QUOTE_COLUMNS = [
-    "request_id", "item_no", "property_type", "property_identifier", "project", "division_type", "division_identifier",
-    "price_usd", "parking_spaces", "storage_units", "credit_years", "down_payment_percent", "advisor_name",
-    "advisor_phone", "advisor_email", "floor_plan_url", "square_meters", "comments",
-]
-
 
 def quote_rows(
     requests: DataFrame,
@@ -49,77 +23,43 @@ def quote_rows(
 ) -> DataFrame:
     """One typed row per requested property: 16 fields plus the request id and position.
 
-    The advisor's name, phone and email are the caller's; the comment and the credit-years
-    and area fields each accept either of the two names the request tool has used.
+    The payload is a JSON array of ``QUOTE_ITEM_SCHEMA``. The advisor's name, phone and email are
+    the caller's.
     """
-    items = requests.select("request_id", F.posexplode(F.from_json(F.col(payload_col), QUOTE_ITEM_SCHEMA)).alias("pos", "q"))
-    def q(name: str):
-        return F.col(f"q.{name}")
-
-    return items.select(
-        "request_id",
-        (F.col("pos") + 1).cast("int").alias("item_no"),
-        q("tipo_propiedad").alias("property_type"),
-        q("identificador_propiedad").alias("property_identifier"),
-        q("nombre_proyecto").alias("project"),
-        q("tipo_division").alias("division_type"),
-        q("identificador_division").alias("division_identifier"),
-        q("precio_propiedad_usd").alias("price_usd"),
-        q("cantidad_parqueos").alias("parking_spaces"),
-        q("cantidad_bodegas").alias("storage_units"),
-        F.coalesce(q("cantidad_años_credito"), q("anios_credito")).alias("credit_years"),
-        q("porcentaje_enganche").alias("down_payment_percent"),
-        F.lit(advisor[0]).alias("advisor_name"),
-        F.lit(advisor[1]).alias("advisor_phone"),
-        F.lit(advisor[2]).alias("advisor_email"),
-        q("url_planos").alias("floor_plan_url"),
-        F.coalesce(q("metros_cuadrados_propiedad"), q("metros_cuadrados")).alias("square_meters"),
-        F.coalesce(q("comentarios"), q("comentarios_extras")).alias("comments"),
+    payload = F.from_json(F.col(payload_col), f"array<struct<{QUOTE_ITEM_SCHEMA}>>")
+    items = requests.select("request_id", F.posexplode(payload).alias("pos", "item"))
+    name, phone, email = advisor
+    return items.select("request_id", (F.col("pos") + 1).cast("int").alias("item_no"), "item.*").withColumns(
+        {"advisor_name": F.lit(name), "advisor_phone": F.lit(phone), "advisor_email": F.lit(email)}
     )
 
 
-MEDIA_COLUMNS = ["request_id", "kind", "media_url", "title", "trim_seconds", "metadata"]
-
-
 def media_requests(
     requests: DataFrame,
     projects: DataFrame,
     intro_media_url: str,
+    intro_title: str,
+    outro_title: str,
     trim_seconds: int = 5,
-    video_id: int = 8,
 ) -> DataFrame:
-    """Intro and outro render records per request, greeting the client by first name.
+    """An intro and an outro render record per request, each with a title for the client.
 
     ``requests``: request_id, client_id, client_name, project_id. ``projects``: project_id,
-    project_name, general_video_url. The project table is a dimension; Catalyst broadcasts
-    it when it is small, and it is looked up once per request.
+    project_name, general_video_url. ``%s`` in a title stands for the client's first name.
     """
     joined = requests.join(projects, "project_id", "left")
-    first = first_word("client_name")
-    meta_common = {
-        "video_id": F.lit(video_id),
-        "nombre_proyecto": F.col("project_name"),
-        "nombre_cliente": F.col("client_name"),
-    }
-    intro = F.struct(
-        F.lit("intro").alias("kind"),
-        F.lit(intro_media_url).alias("media_url"),
-        F.concat(first, F.lit(" we are glad to have you!")).alias("title"),
-        F.to_json(F.struct(*[v.alias(k) for k, v in meta_common.items()], F.lit("intro").alias("tipo_video"))).alias("metadata"),
-    )
-    outro = F.struct(
-        F.lit("outro").alias("kind"),
-        F.col("general_video_url").alias("media_url"),
-        F.concat(first, F.lit(" welcome to the family!")).alias("title"),
-        F.to_json(
-            F.struct(
-                *[v.alias(k) for k, v in meta_common.items()],
-                F.col("client_id").alias("cliente_id"),
-                F.lit("outro").alias("tipo_video"),
-            )
-        ).alias("metadata"),
-    )
-    rec = joined.select("request_id", F.explode(F.array(intro, outro)).alias("r"))
-    return rec.select(
-        "request_id", "r.kind", "r.media_url", "r.title", F.lit(trim_seconds).alias("trim_seconds"), "r.metadata"
+
+    def record(kind: str, media_url: Column, title: str) -> Column:
+        metadata = F.struct(F.lit(kind).alias("kind"), "client_id", "client_name", "project_name")
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            media_url.alias("media_url"),
+            F.format_string(title, first_word("client_name")).alias("title"),
+            F.lit(trim_seconds).alias("trim_seconds"),
+            F.to_json(metadata).alias("metadata"),
+        )
+
+    records = F.array(
+        record("intro", F.lit(intro_media_url), intro_title), record("outro", F.col("general_video_url"), outro_title)
     )
+    return joined.select("request_id", F.explode(records).alias("record")).select("request_id", "record.*")
