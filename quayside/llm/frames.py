@@ -10,6 +10,8 @@ from quayside.sources.tables import new_workspace
 #: Separator characters of words: space, tab, line feed, vertical tab, form feed, return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def column(name: str) -> Column:
     """A top-level column by its exact name, dots included."""
@@ -33,10 +35,16 @@ def unpacked(df: DataFrame, names: list[str], *added: str) -> list[Column]:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to the cluster's shared folder and read back: later steps
-    reuse it, and a lost executor costs no recomputation."""
+    reuse it, and a lost executor costs no recomputation. The shuffle files of the write go
+    as soon as it is done."""
     spark = df.sparkSession
     path = f"{new_workspace(spark, name)}/rows"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

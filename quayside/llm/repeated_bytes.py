@@ -2,9 +2,10 @@
 
 Each 100-byte string has a key, the least hash of the 32-byte strings inside it, so equal strings
 share a key and neighbours mostly do: the starts of a text fall into runs of one key. Runs whose
-key occurs once hold nothing that repeats. The texts of the others are gathered by key, equal ones
-as one with their first place, and a suffix array of each shard brings equal strings together.
-The first of each stays.
+key occurs once hold nothing that repeats. Of the others, runs of equal bytes count as one with its
+first place, told by a hash, so that copies move no text. Only where a key has several texts, or one
+that repeats in itself, are the texts gathered, and a suffix array of each shard brings equal strings
+together. The first of each stays.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,8 +30,10 @@ REPEAT_BYTES, GRAM_BYTES = 100, 32
 KEY_TEXTS = 5000
 SHARD_BYTES = 1 << 20
 
-RUNS = T.ArrayType(T.StructType().add("key", "long").add("at", "long").add("n", "long").add("again", "boolean"))
-RUN_TYPE = pa.struct([("key", pa.int64()), ("at", pa.int64()), ("n", pa.int64()), ("again", pa.bool_())])
+RUNS = T.ArrayType(
+    T.StructType().add("key", "long").add("at", "long").add("n", "long").add("again", "boolean").add("hash", "long")
+)
+RUN_FIELDS = [("key", pa.int64()), ("at", pa.int64()), ("n", pa.int64()), ("again", pa.bool_()), ("hash", pa.int64())]
 
 
 def window_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -41,9 +45,9 @@ def window_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def key_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(key, start, length, whether the key's string recurs in the run, text) of the runs of
-    100-byte strings with one key; starts are places in ``data``."""
-    none = tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, bool, np.int64))
+    """(key, start, length, whether a string recurs in the run, hash of its bytes, text) of the runs
+    of 100-byte strings with one key; starts are places in ``data``."""
+    none = tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, bool, np.uint64, np.int64))
     if len(data) < REPEAT_BYTES:
         return none
     sums = words.prefix_hashes(data)
@@ -59,15 +63,27 @@ def key_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     if not len(starts):
         return none
     stops = np.flatnonzero(whole & np.r_[begins[1:] | ~whole[1:], True]) + 1
-    # Places of the key's string: where it is the least of some window around it.
+    # Places of the key's string: where it is the least of some window around it. Only a run with
+    # two of them can hold a 100-byte string twice.
     highest = ~window_least(~np.r_[np.zeros(width - 1, np.uint64), keys, np.zeros(width - 1, np.uint64)], width)
     at = np.flatnonzero(grams == highest[: len(grams)])
     near = np.flatnonzero((grams[at[1:]] == grams[at[:-1]]) & (at[1:] - at[:-1] <= width))
     run = np.searchsorted(starts, at[near], side="right") - 1
-    again = np.zeros(len(starts) + 1, bool)
-    for shift in (0, 1):
-        again[np.clip(run + shift, 0, len(starts))] = True
-    return keys[starts], starts, stops - starts, again[:-1], text[starts]
+    suspects = np.unique(np.clip(np.r_[run, run + 1], 0, len(starts) - 1))
+    again = np.zeros(len(starts), bool)
+    again[suspects] = recurring(sums, starts[suspects], (stops - starts)[suspects])
+    hashes = words.span_hashes(sums, starts, stops + REPEAT_BYTES - 1)
+    return keys[starts], starts, stops - starts, again, hashes, text[starts]
+
+
+def recurring(sums: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether each run of ``sizes`` 100-byte strings holds one of them twice."""
+    run = np.repeat(np.arange(len(starts)), sizes)
+    string = np.arange(len(run)) + np.repeat(starts - np.r_[0, np.cumsum(sizes)][:-1], sizes)
+    hashes = words.span_hashes(sums, string, string + REPEAT_BYTES)
+    order = np.lexsort((hashes, run))
+    same = (hashes[order][1:] == hashes[order][:-1]) & (run[order][1:] == run[order][:-1])
+    return np.bincount(run[order][1:][same], minlength=len(starts)) > 0
 
 
 @F.arrow_udf(RUNS)
@@ -75,17 +91,17 @@ def runs_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         counts, parts = [np.zeros(0, np.int64)], []
         for data, offsets in words.byte_chunks(batch):
-            key, start, n, again, text = key_runs(data, offsets)
+            key, start, n, again, hashes, text = key_runs(data, offsets)
             counts.append(np.bincount(text, minlength=len(offsets) - 1))
-            parts.append((key.view(np.int64), start - offsets[text], n, again))
-        columns = [np.concatenate(p) for p in zip(*parts)] if parts else [np.zeros(0, t) for t in (int, int, int, bool)]
+            parts.append((key.view(np.int64), start - offsets[text], n, again, hashes.view(np.int64)))
+        columns = [pa.array(np.concatenate(p)) for p in zip(*parts)] or [pa.array([], t) for _, t in RUN_FIELDS]
         ends = np.cumsum(np.r_[0, np.concatenate(counts)]).astype(np.int32)
-        yield pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(RUN_TYPE)))
+        yield pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, [name for name, _ in RUN_FIELDS]))
 
 
 def first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The 100-byte strings that stand nowhere earlier, as runs (doc_id, at, n). Rows (key, piece,
-    again, doc_id, at) come sorted by key; shards of whole keys are worked on one at a time."""
+    doc_id, at) come sorted by key; shards of whole keys are worked on one at a time."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -94,7 +110,7 @@ def first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(keys):
             continue
         firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        size = np.cumsum(np.r_[0, [len(p) for p in rest["piece"].to_pylist()]])[firsts]
+        size = np.cumsum(np.r_[0, pc.binary_length(rest["piece"]).to_numpy()])[firsts]
         begin = 0
         for i in range(1, len(firsts)):
             if size[i] - size[begin] >= SHARD_BYTES:
@@ -106,20 +122,6 @@ def first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shard_firsts(table: pa.Table) -> pa.RecordBatch:
-    """A key's only text repeats nothing unless the key's own string recurs in it: all its strings
-    are first ones. The others are sorted."""
-    keys = table["key"].to_numpy()
-    new = np.r_[True, keys[1:] != keys[:-1], True]
-    alone = new[:-1] & new[1:] & ~table["again"].to_numpy()
-    single, table = table.filter(pa.array(alone)), table.filter(pa.array(~alone))
-    strings = np.array([len(p) for p in single["piece"].to_pylist()], np.int64) - REPEAT_BYTES + 1
-    runs = [(single["doc_id"].to_numpy(), single["at"].to_numpy(), strings)]
-    if len(table):
-        runs.append(sorted_firsts(table))
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*runs)], ["doc_id", "at", "n"])
-
-
-def sorted_firsts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pieces = table["piece"].to_pylist()
     data = np.frombuffer(b"".join(pieces), np.uint8)
     sizes = np.array([len(p) for p in pieces])
@@ -137,7 +139,8 @@ def sorted_firsts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ranked = np.lexsort((place, doc))
     doc, place = doc[ranked], place[ranked]
     begins = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1)][: len(doc)])
-    return doc[begins], place[begins], np.diff(np.r_[begins, len(doc)])
+    columns = doc[begins], place[begins], np.diff(np.r_[begins, len(doc)])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "at", "n"])
 
 
 @F.arrow_udf(T.ArrayType(T.StructType().add("one", "long").add("two", "long")))
@@ -160,17 +163,17 @@ def without_repeats(texts: pa.Array, runs: pa.Array, firsts: pa.Array) -> pa.Arr
     """What is left of each text, and the spans removed, from its runs of strings that may repeat
     and those of them that are the first of their kind."""
     kept, removed = [], []
+    runs, firsts = span_lists(runs), span_lists(firsts)
     for text, run, first in zip(texts, runs, firsts):
-        data, run = text.as_py() or b"", run.as_py()
-        if not run:
+        data = text.as_py() or b""
+        if not len(run[0]):
             kept.append(data)
             removed.append([])
             continue
         change = np.zeros(len(data) + 1, np.int64)
-        for sign, spans in ((1, run), (-1, first.as_py() or [])):
-            for s in spans:
-                change[s["at"]] += sign
-                change[s["at"] + s["n"]] -= sign
+        for sign, (at, n) in ((1, run), (-1, first)):
+            np.add.at(change, at, sign)
+            np.add.at(change, at + n, -sign)
         again = np.flatnonzero(np.cumsum(change) > 0)
         cover = np.zeros(len(data) + 1, np.int64)
         cover[again] += 1
@@ -182,6 +185,14 @@ def without_repeats(texts: pa.Array, runs: pa.Array, firsts: pa.Array) -> pa.Arr
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.list_(SPAN))], ["kept", "removed"])
 
 
+def span_lists(lists: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(at, n) arrays of each list of such structs; a null list is empty."""
+    ends = np.cumsum(np.r_[0, pc.fill_null(pc.list_value_length(lists), 0).to_numpy()])
+    spans = lists.flatten()
+    at, n = (spans.field(name).to_numpy(zero_copy_only=False) for name in ("at", "n"))
+    return [(at[a:b], n[a:b]) for a, b in zip(ends, ends[1:])]
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, text, kept, removed) for each row of ``docs`` (doc_id, text): the bytes that stay and
     the spans that go.
@@ -193,24 +204,26 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     runs = docs.select("doc_id", F.explode(runs_of(F.col("text"))).alias("run")).select("doc_id", "run.*")
     repeated = runs.groupBy("key").agg(F.sum(F.when(F.col("again"), 2).otherwise(1)).alias("times")).where("times > 1")
-    suspects = runs.join(repeated.select("key"), "key", "left_semi")
-    suspects = stored(suspects.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n", "key", "again")).alias("runs")), "suspect-runs")
-    cut = docs.join(suspects, "doc_id").select("doc_id", F.col("text").cast("binary").alias("data"), F.explode("runs").alias("run"))
+    suspects = stored(runs.join(repeated.select("key"), "key", "left_semi"), "suspect-runs")
+    pieces = suspects.groupBy("key", "hash", "n").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("again").alias("again"))
+    pieces = stored(pieces.select("key", "n", "again", "first.*"), "pieces")
+    keys = pieces.groupBy("key").agg(F.count("*").alias("texts"), F.max("again").alias("mixed"))
+    pieces = stored(pieces.join(keys.withColumn("mixed", F.expr("mixed OR texts > 1")), "key"), "pieces-by-key")
+    alone = pieces.where("NOT mixed").select("doc_id", "at", "n")
+    wanted = pieces.where("mixed").groupBy("doc_id").agg(F.collect_list(F.struct("key", "texts", "at", "n")).alias("runs"))
+    cut = docs.join(wanted, "doc_id").select("doc_id", F.col("text").cast("binary").alias("data"), F.explode("runs").alias("run"))
     piece = F.substring("data", F.col("run.at").cast("int") + 1, (F.col("run.n") + REPEAT_BYTES - 1).cast("int"))
-    pieces = cut.select("run.key", "doc_id", "run.at", "run.again", piece.alias("piece")).groupBy("key", "piece")
-    pieces = pieces.agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("again").alias("again"))
-    pieces = stored(pieces.select("key", "piece", "again", "first.*"), "pieces")
-    crowded = stored(pieces.groupBy("key").count().where(F.col("count") > KEY_TEXTS).select("key"), "crowded-keys")
-    shards = pieces.join(crowded, "key", "left_anti").repartition("key").sortWithinPartitions("key")
-    firsts = shards.select("key", "piece", "again", "doc_id", "at").mapInArrow(first_places, "doc_id bigint, at bigint, n bigint")
-    strings = pieces.join(crowded, "key", "left_semi").select("doc_id", "at", F.posexplode(string_hashes("piece")).alias("i", "hash"))
-    alone = strings.groupBy("hash").agg(F.min(F.struct("doc_id", (F.col("at") + F.col("i")).alias("at"))).alias("first"))
-    firsts = firsts.union(alone.select("first.doc_id", "first.at", F.lit(1).cast("long")))
-    firsts = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("firsts"))
+    texts = stored(cut.select("run.key", "run.texts", piece.alias("piece"), "doc_id", "run.at"), "piece-texts")
+    shards = texts.where(F.col("texts") <= KEY_TEXTS).drop("texts").repartition("key").sortWithinPartitions("key")
+    sorted_ones = shards.mapInArrow(first_places, "doc_id bigint, at bigint, n bigint")
+    strings = texts.where(F.col("texts") > KEY_TEXTS).select("doc_id", "at", F.posexplode(string_hashes("piece")).alias("i", "hash"))
+    single = strings.groupBy("hash").agg(F.min(F.struct("doc_id", (F.col("at") + F.col("i")).alias("at"))).alias("first"))
+    firsts = alone.union(sorted_ones).union(single.select("first.doc_id", "first.at", F.lit(1).cast("long")))
+    firsts = stored(firsts.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("firsts")), "first-strings")
+    suspects = suspects.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
     marked = docs.join(suspects.join(firsts, "doc_id", "left"), "doc_id", "left")
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    spans = F.transform("runs", lambda r: F.struct(r["at"].alias("at"), r["n"].alias("n")))
-    return marked.select("doc_id", "text", without_repeats(data, spans, F.col("firsts")).alias("result")).select(
+    return marked.select("doc_id", "text", without_repeats(data, F.col("runs"), F.col("firsts")).alias("result")).select(
         "doc_id", "text", "result.kept", "result.removed"
     )
 
