@@ -1,10 +1,10 @@
 """Near-duplicate documents by a chosen-path set similarity join.
 
 A document is the set of its five-word shingles. In each of several independent trees it follows
-a path of minwise shingles: two documents of similarity s take the same step with probability s.
-Nodes with few documents are compared exhaustively, on full sets; larger ones branch further.
-With 16 trees of two first steps, a pair at the threshold of 0.75 parts in every tree once in half
-a million times.
+a path of two minwise shingles: two documents of similarity s take the same step with probability s.
+With 16 trees, a pair at the threshold of 0.75 parts in every tree once in half a million times.
+Nodes with few documents are compared exhaustively, on full sets. Those of larger nodes follow each
+of their rarest shingles instead: linked documents always share one of these, so none part there.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,12 +28,6 @@ LINK_PERCENT = 75
 TREES = 16
 #: Documents and shingles of a node that is compared exhaustively.
 NODE_DOCS, NODE_SHINGLES = 2000, 1_000_000
-#: Every so many of the larger nodes have two branches, the others one: a pair at the threshold is
-#: then expected to go on together in one branch.
-TWO_BRANCHES_IN = 3
-#: A node with this share of its parent's documents holds near-equal ones, as does one after the
-#: most steps. Blocks of them are compared with one common member each.
-ALIKE_SHARE, MOST_STEPS = 0.9, 12
 
 _random = np.random.default_rng(11)
 PLACES = _random.integers(1, 1 << 63, SHINGLE_WORDS + 1, np.uint64) | np.uint64(1)
@@ -94,39 +88,88 @@ def set_marks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays(columns, ["n", "one", "two", "least"])
 
 
-def branch(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Splits ``members`` (node, doc_id, n, parent: documents of the node above) into those to be
-    compared and, a step further, those of large nodes. Nodes of one document are dropped."""
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def shingle_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The distinct shingles of each text."""
+    for batch in batches:
+        lists = [pa.array([], pa.list_(pa.int64()))]
+        for chunk in words.byte_chunks(batch):
+            shingles, firsts = shingle_sets(*chunk)
+            lists.append(pa.ListArray.from_arrays(firsts.astype(np.int32), pa.array(shingles.view(np.int64))))
+        yield pa.concat_arrays(lists)
+
+
+def by_size(members: DataFrame, useful: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Splits ``members`` (node, doc_id, n) into those of nodes to be compared exhaustively and
+    those of larger ones. Nodes of one document are dropped, as are those for which the
+    aggregate ``useful`` is false."""
     sizes = members.groupBy("node").agg(
         F.count(F.lit(1)).alias("docs"),
         F.sum("n").alias("shingles"),
-        F.max("parent").alias("parent"),
         F.try_sum(F.shiftright(F.xxhash64("doc_id"), 12)).alias("who"),
+        (F.lit(True) if useful is None else useful).alias("useful"),
     )
     small = (F.col("docs") <= NODE_DOCS) & (F.col("shingles") <= NODE_SHINGLES) | (F.col("docs") == 2)
-    alike = ~small & F.coalesce(F.col("docs") >= ALIKE_SHARE * F.col("parent"), F.lit(False))
-    sizes = stored(sizes.where("docs > 1").withColumns({"small": small, "alike": alike}), "nodes")
-    # The same documents often meet in several trees; comparing them once is enough.
+    sizes = stored(sizes.where("docs > 1 AND useful").withColumn("small", small), "nodes")
+    # The same documents often meet in several nodes; comparing them once is enough.
     once = sizes.where("small").groupBy("docs", "shingles", "who").agg(F.min("node").alias("node"))
     leaves = members.join(once.select("node"), "node", "left_semi").select("node", "doc_id", "n")
-    large = sizes.where("NOT small")
-    if large.isEmpty():
-        return leaves, None
-    leaves = leaves.union(alike_blocks(members.join(large.where("alike").select("node"), "node", "left_semi")))
-    steps = members.drop("parent").join(large.where("NOT alike").select("node", F.col("docs").alias("parent")), "node")
-    two = F.pmod(F.xxhash64("node"), F.lit(TWO_BRANCHES_IN)) == 0
-    steps = steps.withColumn("way", F.explode(F.when(two, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
-    order = F.pmod(F.xxhash64("node", "way"), F.lit(len(ORDERS))).cast("int")
-    token = F.element_at("least", order + 1)
-    steps = steps.join(sets.select("doc_id", "least"), "doc_id")
-    return leaves, steps.select(F.xxhash64("node", "way", token).alias("node"), "doc_id", "n", "parent")
+    return leaves, members.join(sizes.where("NOT small").select("node"), "node", "left_semi")
+
+
+def part_count(docs: Column, shingles: Column) -> Column:
+    """Parts to cut documents into, so that two parts make a node of the exhaustive size."""
+    return F.greatest(F.ceil(docs * 2 / NODE_DOCS), F.ceil(shingles * 2 / NODE_SHINGLES), F.lit(1))
+
+
+def rare_nodes(texts: DataFrame, components: DataFrame) -> DataFrame:
+    """Nodes (node, doc_id, n) in which any two linked documents of ``texts`` (doc_id, text) meet,
+    unless ``components`` (node, component) already holds them together.
+
+    With the shingles of all sets in one order, two sets that share k have their first common one
+    before the last k - 1 of each. Linked sets share 75% of the larger set at least, and 6/7 of the
+    smaller. The order is from rare to frequent, so text that many documents share makes no node
+    unless it alone can link them.
+    """
+    # Rows may share an id; each different text has its own order.
+    texts = texts.withColumn("copy", F.xxhash64("text")).dropDuplicates(["doc_id", "copy"])
+    sets = texts.select("doc_id", "copy", shingle_lists(F.col("text")).alias("all"))
+    sets = stored(sets.select("doc_id", "copy", F.size("all").alias("n"), F.explode("all").alias("node")), "shingles")
+    shared = sets.groupBy("node").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    frequent_first = Window.partitionBy("doc_id", "copy").orderBy(F.desc("docs"), F.desc("node"))
+    placed = sets.join(shared, "node").withColumn("place", F.row_number().over(frequent_first))
+    rare = placed.where(100 * F.col("place") >= LINK_PERCENT * F.col("n"))
+    smaller = (100 + LINK_PERCENT) * F.col("place") >= 2 * LINK_PERCENT * F.col("n")
+    members = rare.groupBy("node", "doc_id").agg(F.max("n").cast("long").alias("n"), F.max(smaller).alias("smaller"))
+    members = members.join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "doc_id")), "rare-shingles")
+    leaves, large = by_size(members, F.max("smaller") & (F.min("component") < F.max("component")))
+    return leaves.union(crossed_blocks(large))
+
+
+def crossed_blocks(members: DataFrame) -> DataFrame:
+    """Cuts nodes into blocks in which any two documents of different components meet. Those of
+    the node's largest component need not meet each other."""
+    groups = members.groupBy("node", "component").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("s"))
+    sizes = groups.groupBy("node").agg(F.max(F.struct("docs", "s", "component")).alias("top"), F.sum("docs").alias("docs"), F.sum("s").alias("s"))
+    sizes = sizes.select(
+        "node",
+        F.col("top.component").alias("largest"),
+        part_count(F.col("top.docs"), F.col("top.s")).alias("heads"),
+        part_count(F.col("docs") - F.col("top.docs"), F.col("s") - F.col("top.s")).alias("tails"),
+    )
+    inside, spread = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
+    part = F.when(inside, F.pmod(spread, F.col("heads"))).otherwise(F.col("heads") + F.pmod(spread, F.col("tails")))
+    others = F.sequence(F.when(inside, F.col("heads")).otherwise(0), F.col("heads") + F.col("tails") - 1)
+    met = members.join(sizes, "node").withColumn("part", part).withColumn("other", F.explode(others)).where("part != other")
+    return met.select(F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")).alias("node"), "doc_id", "n")
 
 
 def alike_blocks(members: DataFrame) -> DataFrame:
-    """Cuts nodes of nearly equal documents into blocks that share the node's first member."""
+    """Cuts nodes into blocks that share the node's first member. Comparing these joins most groups
+    of nearly equal documents at little cost; links between blocks may be missing."""
     sizes = members.groupBy("node").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count(F.lit(1)).alias("docs"), F.sum("n").alias("s"))
-    parts = F.greatest(F.ceil(F.col("docs") * 2 / NODE_DOCS), F.ceil(F.col("s") * 2 / NODE_SHINGLES))
-    sizes = sizes.where("docs > 1").withColumn("parts", parts)
+    sizes = sizes.where("docs > 1").withColumn("parts", part_count(F.col("docs"), F.col("s")))
     block = lambda part: F.xxhash64("node", part.cast("long")).alias("node")
     spread = members.join(sizes, "node").where("doc_id != first.doc_id")
     spread = spread.select(block(F.pmod(F.xxhash64("doc_id"), F.col("parts"))), "doc_id", "n")
@@ -199,6 +242,13 @@ def node_links(table: pa.Table) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(f)) for f in zip(*found)], ["a", "b"])
 
 
+def links_within(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) between the documents of each node (node, doc_id)."""
+    texts = nodes.select("node", "doc_id").join(docs.select("doc_id", "text"), "doc_id")
+    texts = texts.select("node", "doc_id", "text").repartition("node").sortWithinPartitions("node")
+    return texts.mapInArrow(compare_nodes, "a bigint, b bigint")
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
 
@@ -212,24 +262,19 @@ def near_copies(docs: DataFrame) -> DataFrame:
     alike = stored(alike, "equal-sets")
     firsts = alike.select(F.col("first_id").alias("doc_id"))
     sets = marked.where("n > 0").select("doc_id", "n", "least").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(sets, "distinct-sets")
     roots = [F.xxhash64(F.lit(t), F.col("least")[2 * t], F.col("least")[2 * t + 1]) for t in range(TREES)]
-    members = stored(sets.select(F.explode(F.array(*roots)).alias("node"), "doc_id", "n", F.lit(None).cast("long").alias("parent")), "branches")
-    leaves = []
-    for _ in range(MOST_STEPS):
-        small, members = branch(members, sets)
-        leaves.append(small)
-        if members is None:
-            break
-        members = stored(members, "branches")
+    members = stored(sets.select(F.explode(F.array(*roots)).alias("node"), "doc_id", "n"), "branches")
+    leaves, large = by_size(members)
+    crowd = stored(large.groupBy("doc_id").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.max("n").alias("n")), "crowd")
+    if crowd.isEmpty():
+        components = connected_components(links_within(leaves, docs))
     else:
-        leaves.append(alike_blocks(members))
-    pairs = leaves[0]
-    for more in leaves[1:]:
-        pairs = pairs.union(more)
-    texts = pairs.select("node", "doc_id").join(docs.select("doc_id", "text"), "doc_id")
-    texts = texts.select("node", "doc_id", "text").repartition("node").sortWithinPartitions("node")
-    components = connected_components(texts.mapInArrow(compare_nodes, "a bigint, b bigint"))
+        # Two of its large nodes are enough to tie a document to its nearly equal ones.
+        tied = crowd.select(F.explode(F.array_distinct(F.array("low", "high"))).alias("node"), "doc_id", "n")
+        near = connected_components(links_within(leaves.union(alike_blocks(tied)), docs))
+        texts = docs.select("doc_id", "text").join(crowd, "doc_id", "left_semi")
+        more = links_within(rare_nodes(texts, near), docs)
+        components = connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     placed = marked.join(alike, ["one", "two"], "left").join(components.withColumnRenamed("node", "first_id"), "first_id", "left")
     component = F.coalesce("component", "first_id", "doc_id")
     return placed.select(

@@ -58,6 +58,17 @@ def test_near_copies_of_large_nodes(spark, monkeypatch):
     assert {r.component_id for r in got} == {1}
 
 
+def test_near_copies_within_shared_boilerplate(spark, monkeypatch):
+    """In a family larger than a node, alike at 0.71, pairs at 0.754 are linked and nothing else is."""
+    monkeypatch.setattr(near_copies, "NODE_DOCS", 50)
+    shared = [f"s{i}" for i in range(254)]
+    texts = [
+        " ".join([*shared, *[f"pair{i // 2}-{k}" for k in range(8)], *[f"own{i}-{k}" for k in range(42)]]) for i in range(600)
+    ]
+    got = near_copies.near_copies(docs_of(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - (i + 1) % 2 for i in range(1, 601)}
+
+
 def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (61, 60), (60, 50)]
     got = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
