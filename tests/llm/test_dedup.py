@@ -69,6 +69,29 @@ def test_near_copies_within_shared_boilerplate(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == {i: i - (i + 1) % 2 for i in range(1, 601)}
 
 
+def test_rare_shingles_part_no_linked_documents(spark, monkeypatch):
+    """Whatever the size of a group, any two linked documents of it meet in some node."""
+    monkeypatch.setattr(near_copies, "NODE_DOCS", 10)
+    rng = np.random.default_rng(7)
+    base = [f"x{i}" for i in range(200)]
+    texts = []
+    for i in range(60):
+        copy = list(base)
+        for at in rng.integers(0, 200, i % 7):
+            copy[at] = f"y{i}"
+        texts.append(" ".join(copy[: 200 - rng.integers(0, 50)]))
+    alone = spark.createDataFrame([], "node bigint, component bigint")
+    nodes = {}
+    for row in near_copies.rare_nodes(docs_of(spark, texts), alone).collect():
+        nodes.setdefault(row.node, set()).add(row.doc_id - 1)
+    met = {pair for node in nodes.values() for pair in itertools.combinations(sorted(node), 2)}
+    sets = [shingles(t) for t in texts]
+    pairs = itertools.combinations(range(60), 2)
+    linked = {(i, j) for i, j in pairs if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
+    assert len(linked) > 100 and linked <= met
+    assert max(map(len, nodes.values())) < 60
+
+
 def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (61, 60), (60, 50)]
     got = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
