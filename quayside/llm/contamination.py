@@ -78,17 +78,19 @@ class Matcher:
     def hits(self, text: str) -> list[dict]:
         """Each item once per text, at its best place; a place is one in the normalised text."""
         text = normal(text)
-        tried: dict[int, int] = {}
+        tried: set[tuple[int, int]] = set()
         found: dict[int, tuple[int, int]] = {}
         for last, (size, places) in self.pieces.iter(text):
             for n, at in places:
                 item_id, item, edits = self.items[n]
                 begin = max(0, last + 1 - size - at - edits)
-                # Pieces of one occurrence lead to the same stretch: it is compared once.
-                if begin <= tried.get(n, -1) or found.get(n, (1, 0))[0] == 0:
+                # Pieces of one occurrence lead to the same stretch or its neighbour: each is compared
+                # once, and is long enough for an occurrence from any begin that leads to it.
+                begin -= begin % (2 * edits + 1)
+                if (n, begin) in tried or found.get(n, (1, 0))[0] == 0:
                     continue
-                stop = begin + len(item) + 4 * edits
-                tried[n] = begin + 2 * edits
+                stop = begin + len(item) + 5 * edits
+                tried.add((n, begin))
                 least, end = best_match(item, text[begin:stop])
                 if least <= edits and least < found.get(n, (edits + 1, 0))[0]:
                     found[n] = (least, max(0, begin + end - len(item)))

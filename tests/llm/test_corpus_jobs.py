@@ -127,6 +127,13 @@ def test_edit_distance_and_leaks(spark):
     assert got == {0: [(7, 0)], 1: [(7, 3)], 2: [], 3: [], 4: []}
 
 
+def test_leak_of_an_item_that_repeats_a_piece():
+    refrain, end = "abcdefghijklmn", "opqrstuvwxyz01"
+    matcher = contamination.Matcher([(5, refrain + refrain + end)])
+    text = "before " + refrain.replace("g", "9") + refrain + end + " after"
+    assert matcher.hits(text) == [{"item_id": 5, "start": 7, "edits": 1}]
+
+
 def test_additive_model_learns_pairs():
     x = np.random.default_rng(6).random((4000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
