@@ -8,6 +8,8 @@ punctuated or signed.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,25 @@ ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVE
 USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
 OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+#: Last line of the terms of several licences; advice on their use follows.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def license_texts() -> list[tuple[str, str]]:
+    """(SPDX identifier, text) of the licences in license_texts/, also with a usual title and
+    without what follows the terms. A file name is the identifier, and after ``_`` the variant."""
+    texts = []
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        license_id, text = file.name.removesuffix(".txt").split("_")[0], file.read_text(encoding="utf-8")
+        texts.append((license_id, text))
+        if license_id.startswith("BSD-"):
+            texts.append((license_id, f"BSD {license_id[4:]} License\n\n{text}"))
+        terms, end, _ = text.partition(END_OF_TERMS)
+        if end:
+            texts += [(license_id, terms), (license_id, terms + end)]
+    return texts
+
+
 #: Well-known licence texts and one-line notices, by SPDX identifier.
 KNOWN_LICENSES = [
     ("MIT", "MIT License\n\n" + _MIT),
@@ -53,11 +74,28 @@ KNOWN_LICENSES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
+    *license_texts(),
 ]
 
-#: Spellings of one word, brought to the last form: pattern, replacement.
-SPELLINGS = [(r"\blicenc", "licens"), (r"\bsub[ -]licens", "sublicens"), (r"\bnon-infring", "noninfring"), (r"\bmerchantibil", "merchantabil")]
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*$"
+#: Spellings of one word, brought to the last form: pattern, replacement. A phrase that some copies
+#: of a licence have and others lack is left out.
+SPELLINGS = [
+    (r"\blicenc", "licens"),
+    (r"\bsub[ -]licens", "sublicens"),
+    (r"\bnon-infring", "noninfring"),
+    (r"\bmerchantibil", "merchantabil"),
+    (r"\ball rights\s+reserved\b", ""),
+]
+#: What follows "copyright" and "(c)" within the terms of a licence, where a line may begin with them.
+_TERMS = (
+    r"and|also|are|disclaimers?|doctrines|holders?|if|interests?|laws?|licen[cs]es?|like|lines?|notices?|of|on|or|owners?|ownership"
+    r"|patent|permission|resulting|statements?|the (?:software|library)|those|treaty"
+)
+_ITEMS = r"representations|the licen[cs]es|under patent|you must"
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?![^\p{L}\p{N}\n]+(?:" + _TERMS + r")\b)"
+    r"|\(c\)(?![^\p{L}\p{N}\n]+(?:" + _ITEMS + r")\b)|©)[^\n]*$"
+)
 
 
 def canonical_lines(text: Column) -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -77,6 +79,23 @@ def test_license_forms(spark):
     assert got == {0: ("MIT", []), 1: ("ISC", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_full_license_texts_however_wrapped(spark):
+    texts = dict(licenses.license_texts())
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    rows = []
+    for license_id, text in licenses.license_texts():
+        rows.append((license_id, text))
+        for width in (50, 73):
+            # Copyright statements keep their own lines.
+            parts = re.split(r"\n\s*\n|(?m:^(?=\W*Copyright (?:\(|\[)))|(?<=\.)\n(?=All rights)|(?<=reserved\.)\n", text)
+            whole = [p if re.match(r"\W*Copyright (?:\(|\[)", p) else textwrap.fill(p, width, break_on_hyphens=False) for p in parts]
+            rows.append((license_id, "\n\n".join(whole)))
+    docs = spark.createDataFrame([(i, text, None) for i, (_, text) in enumerate(rows)], SCHEMA)
+    known = spark.createDataFrame(licenses.KNOWN_LICENSES, "license_id string, text string")
+    got = {r.doc_id: r.license_id for r in licenses.scan_licenses(docs, known).collect()}
+    assert [(i, got[i]) for i in range(len(rows))] == [(i, license_id) for i, (license_id, _) in enumerate(rows)]
+
+
 def test_quotes_lead_to_their_authors(spark):
     # Chat turns made up for this test.
     rows = [
