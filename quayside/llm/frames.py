@@ -33,16 +33,16 @@ def unpacked(df: DataFrame, names: list[str], *added: str) -> list[Column]:
     return [*kept, *[F.col(a) for a in added]]
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *parts: str) -> DataFrame:
     """``df`` written as Parquet to the cluster's shared folder and read back: later steps
     reuse it, and a lost executor costs no recomputation. The shuffle files of the write go
-    as soon as it is done."""
+    as soon as it is done. ``parts`` are columns whose values get folders of their own."""
     spark = df.sparkSession
     path = f"{new_workspace(spark, name)}/rows"
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.partitionBy(*parts).parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

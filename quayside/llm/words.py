@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +20,12 @@ BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 BASE = 0x5851F42D4C957F2D
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int, base: int) -> np.ndarray:
-    powers = np.full(size, base, np.uint64)
-    powers[:1] = 1
-    return np.cumprod(powers)
-
-
 def powers(size: int, inverse: bool = False) -> np.ndarray:
-    """At least ``size`` powers of the base or of its inverse modulo 2^64."""
-    whole = 1 << max(20, int(size).bit_length())
-    return _powers(whole, pow(BASE, -1, 1 << 64) if inverse else BASE)
+    """The first ``size`` powers of the base or of its inverse modulo 2^64."""
+    base = pow(BASE, -1, 1 << 64) if inverse else BASE
+    factors = np.full(size, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -70,9 +64,12 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(len(sums), inverse=True)[starts])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and the number of words before each text (and in all)."""
-    inside = np.r_[~SEPARATOR[data], False]
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SEPARATOR
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and the number of words before each text (and in all).
+    ``separator`` tells for each byte whether it parts words."""
+    inside = np.r_[~separator[data], False]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before = np.r_[False, inside[:-1]]
