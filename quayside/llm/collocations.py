@@ -1,15 +1,17 @@
 """Phrases whose words stand together more often than their parts let expect.
 
 Phrases are counted by dynamic itemset counting. The corpus is cut into shards that are scanned
-in turn, again and again, and phrases of all lengths are counted side by side. Words are counted
-from the first scan on. A longer phrase joins in with the shard after the one at which both its
-parts, without its last and without its first word, have reached the threshold, and leaves when
-it has seen every shard once. So all counts are exact, and phrases with a rare part are never
-counted at all.
+in turn, again and again, and phrases of all lengths are counted side by side, by a 64-bit key.
+Words are counted from the first scan on. A longer phrase joins in with the shard after the one
+at which both its parts, without its last and without its first word, have reached the
+threshold, and leaves when it has seen every shard once. Phrases with a rare part are never
+counted at all. A last cycle then counts the few phrases that got there by their text, so no
+result depends on keys that two phrases may share.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.llm import words
-from quayside.llm.frames import column, stored
+from quayside.llm.frames import stored
 from quayside.sources.tables import read_table
 
 #: Shards that a full cycle scans.
@@ -28,11 +30,13 @@ SHARDS = 3
 #: Phrases with fewer occurrences are neither extended nor scored.
 THRESHOLD = 10
 LONGEST = 3
-#: Entries of the table that tells when a phrase reached the threshold; a byte each, broadcast.
-#: Phrases that share an entry may be counted in vain, which costs time but changes no result.
+#: Entries of the table that tells when a phrase reached the threshold, a power of two; a byte
+#: each, broadcast. Phrases that share one may be counted in vain, which changes no result.
 SLOTS = 1 << 24
+#: Bits, a power of two, of the broadcast set of frequent phrases; shared ones do no harm either.
+FREQUENT_BITS = 1 << 27
 #: Bytes of text whose phrases a task counts at once.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: A phrase gives way to a longer one that makes up this percentage of its occurrences.
 ABSORBED_PERCENT = 50
 TOP = 2000
@@ -42,148 +46,159 @@ PIECE_END[list(b".,;:!?\n\v\f\r")] = True
 WORD_END = PIECE_END.copy()
 WORD_END[list(b" \t")] = True
 
-COUNT_SCHEMA = "since int, words int, lang string, phrase string, n bigint"
 
+def extended(phrases: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Keys of phrases followed by one more word."""
+    return words.mix(phrases * np.uint64(0x9E3779B97F4A7C15) + last)
 
-def slots_of(hashes: np.ndarray, lang: str, slots: int) -> np.ndarray:
-    """Entries of phrases with these hashes in a language."""
-    salt = np.uint64(int.from_bytes(lang.encode()[:64], "little") % ((1 << 61) - 1))
-    return (words.mix(hashes ^ salt) % np.uint64(slots)).astype(np.int64)
 
+def slots_of(keys: np.ndarray, slots: int) -> np.ndarray:
+    return (keys & np.uint64(slots - 1)).astype(np.int64)
 
-def extended(phrases: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Hashes of phrases followed by one more word."""
-    return words.mix(phrases * np.uint64(0x9E3779B97F4A7C15) + last)
+
+class Words:
+    """The words of some texts in one language, with their keys and which are in one piece."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lang: str):
+        self.data = data
+        self.starts, self.ends, firsts = words.word_spans(data, offsets, WORD_END)
+        salt = np.uint64(zlib.crc32(lang.encode()) << 32 | len(lang))
+        self.keys = words.mix(words.span_hashes(words.prefix_hashes(data, lower=True), self.starts, self.ends) ^ salt)
+        breaks = np.cumsum(PIECE_END[data], dtype=np.int32)
+        text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+        same = (breaks[self.ends[:-1] - 1] == breaks[self.starts[1:]]) & (text[1:] == text[:-1])
+        #: Whether the word after each goes on with its piece.
+        self.goes_on = np.r_[same, np.zeros(min(1, len(text)), bool)]
+
+    def longer(self, at: np.ndarray, keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From all phrases of one word less, by first word and key, those of ``length`` words:
+        first words, keys, and where the phrase without the last word stands among the former."""
+        which = np.flatnonzero(self.goes_on[at + (length - 2)])
+        at = at[which]
+        return at, extended(keys[which], self.keys[at + (length - 1)]), which
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return words.span_hashes(words.prefix_hashes(data, lower=True), starts, ends)
-
-
-def phrase_slots(lang: Column, phrase: Column, slots: int) -> Column:
-    """The entry of each phrase, by the same hashes that the scans use."""
-
-    @F.arrow_udf("bigint")
-    def slot(langs: pa.Array, phrases: pa.Array) -> pa.Array:
-        out = []
-        for data, offsets in words.byte_chunks(phrases):
-            starts, ends, firsts = words.word_spans(data, offsets, WORD_END)
-            each = word_hashes(data, starts, ends)
-            size = np.diff(firsts)
-            whole = each[firsts[:-1]]
-            for k in range(1, int(size.max())):
-                longer = size > k
-                whole[longer] = extended(whole[longer], each[firsts[:-1][longer] + k])
-            out.append(whole)
-        hashes = np.concatenate(out) if out else np.zeros(0, np.uint64)
-        names = langs.dictionary_encode()
-        codes, result = names.indices.to_numpy(zero_copy_only=False), np.zeros(len(hashes), np.int64)
-        for code, name in enumerate(names.dictionary.to_pylist()):
-            result[codes == code] = slots_of(hashes[codes == code], name, slots)
-        return pa.array(result)
-
-    return slot(lang, phrase)
-
-
-def count_phrases(data: np.ndarray, offsets: np.ndarray, lang: str, step: int, shards: int, longest: int, since: np.ndarray):
-    """Yields (since, phrase length, phrases, counts) of texts in one language: those that ``step``
-    has to count. ``since`` has for each entry the first step that may use it, 0 for none."""
-    starts, ends, firsts = words.word_spans(data, offsets, WORD_END)
-    if not len(starts):
-        return
-    low = words.LOWER[data]
-    inside = low[~WORD_END[data]]
-    lengths = np.r_[0, np.cumsum(ends - starts)].astype(np.int64)
-    coded = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(lengths), pa.py_buffer(inside)).dictionary_encode()
-    ids, names = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
+def count_keys(text: Words, step: int, shards: int, longest: int, since: np.ndarray) -> Iterator[tuple]:
+    """(since, length, keys, counts) of the phrases that ``step`` has to count. ``since`` has for
+    each entry the first step at which longer phrases may use it, 0 for none."""
+    at, keys = np.arange(len(text.keys)), text.keys
     if step < shards:
-        yield 0, 1, names, np.bincount(ids, minlength=len(names))
-    breaks = np.r_[0, np.cumsum(PIECE_END[data])]
-    text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-    joined = (breaks[ends[:-1]] == breaks[starts[1:]]) & (text[1:] == text[:-1])
-    at = np.arange(len(starts))
-    each = hashes = word_hashes(data, starts, ends)
-    codes = ids
+        yield 0, 1, *np.unique(keys, return_counts=True)
+    known = since[slots_of(keys, len(since))]
     for length in range(2, longest + 1):
-        # ``at``, ``hashes`` and ``codes`` hold the phrases one word shorter, by their first word.
-        known = np.zeros(len(starts) + 1, since.dtype)
-        known[at] = since[slots_of(hashes, lang, len(since))]
-        last = at + (length - 1)
-        go = (last < len(starts)) & joined[np.minimum(last, len(joined)) - 1] if len(joined) else np.zeros(len(at), bool)
-        go &= (known[at] > 0) & (known[at + 1] > 0)
-        at, last, codes, hashes = at[go], last[go], codes[go], hashes[go]
-        begins = np.maximum(known[at], known[at + 1])
-        hashes = extended(hashes, each[last])
-        _, first, codes = np.unique(codes * len(names) + ids[last], return_index=True, return_inverse=True)
-        first_at, first_begins = at[first], begins[first]
-        counts = np.bincount(codes, minlength=len(first))
-        now = (first_begins <= step) & (step < first_begins.astype(int) + shards)
-        for begin in np.unique(first_begins[now]):
-            mine = now & (first_begins == begin)
-            parts = [names.take(pa.array(ids[first_at[mine] + k])) for k in range(length)]
-            yield int(begin), length, pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())), counts[mine]
+        by_first = np.zeros(len(text.keys) + 1, since.dtype)
+        by_first[at] = known
+        at, keys, which = text.longer(at, keys, length)
+        left, right = known[which], by_first[at + 1]
+        active = (left > 0) & (right > 0)
+        at, keys, begins = at[active], keys[active], np.maximum(left, right)[active]
+        for begin in np.flatnonzero(np.bincount(begins)):
+            if begin <= step < begin + shards:
+                yield int(begin), length, *np.unique(keys[begins == begin], return_counts=True)
+        known = since[slots_of(keys, len(since))]
+
+
+def count_texts(text: Words, longest: int, frequent: np.ndarray) -> Iterator[tuple]:
+    """(length, phrases, counts) of the phrases whose key is in the bit set ``frequent``."""
+    inside = words.LOWER[text.data[~WORD_END[text.data]]]
+    lengths = np.r_[0, np.cumsum(text.ends - text.starts)].astype(np.int64)
+    names = pa.LargeStringArray.from_buffers(len(text.starts), pa.py_buffer(lengths), pa.py_buffer(inside))
+    at, keys = np.arange(len(text.keys)), text.keys
+    for length in range(1, longest + 1):
+        if length > 1:
+            at, keys, _ = text.longer(at, keys, length)
+        slot = slots_of(keys, 8 * len(frequent))
+        found = frequent[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0
+        at, keys = at[found], keys[found]
+        parts = [names.take(pa.array(at + k)) for k in range(length)]
+        phrases = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if length > 1 else parts[0]
+        counted = pc.value_counts(phrases)
+        yield length, counted.field("values"), counted.field("counts")
+
+
+def texts_by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
+    for batch in batches:
+        langs = batch.column(0)
+        for lang in pc.unique(langs).to_pylist():
+            for chunk in words.byte_chunks(batch.column(1).filter(pc.equal(langs, lang)), CHUNK_BYTES):
+                yield lang, Words(*chunk, lang)
 
 
 def scan(docs: DataFrame, step: int, shards: int, longest: int, since: np.ndarray) -> DataFrame:
-    """Counts of one shard (lang, text), partly added up."""
+    """(since, words, key, n) for the phrases of one shard (lang, text) that are due, partly added up."""
     shared = docs.sparkSession.sparkContext.broadcast(since)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = batch.column(0)
-            for lang in pc.unique(langs).to_pylist():
-                for chunk in words.byte_chunks(batch.column(1).filter(pc.equal(langs, lang)), CHUNK_BYTES):
-                    for begin, length, phrases, counts in count_phrases(*chunk, lang, step, shards, longest, shared.value):
-                        n = len(phrases)
-                        same = [pa.array(np.full(n, v, np.int32)) for v in (begin, length)]
-                        yield pa.RecordBatch.from_arrays(
-                            [*same, pa.repeat(lang, n), phrases.cast(pa.string()), pa.array(counts, pa.int64())],
-                            names=["since", "words", "lang", "phrase", "n"],
-                        )
-
-    return docs.mapInArrow(count, COUNT_SCHEMA)
-
-
-def reached(frequent: DataFrame, slots: int) -> np.ndarray:
-    """Whether each entry belongs to a phrase of ``frequent``; at most ``slots`` bits are collected."""
-    slot = phrase_slots(F.col("lang"), F.col("phrase"), slots) + 1
-    blocks = frequent.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("block"))
-    bits = np.zeros(slots, bool)
-    for row in blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect():
-        part = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
-        begin = (row["block"] - 1) * len(part)
-        bits[begin : begin + len(part)] = part[: slots - begin]
-    return bits
+        for _, text in texts_by_lang(batches):
+            for begin, length, keys, counts in count_keys(text, step, shards, longest, shared.value):
+                same = [pa.array(np.full(len(keys), v, np.int32)) for v in (begin, length)]
+                columns = [*same, pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["since", "words", "key", "n"])
 
+    return docs.mapInArrow(count, "since int, words int, key bigint, n bigint")
 
-def phrase_counts(
-    docs: DataFrame, threshold: int = THRESHOLD, longest: int = LONGEST, shards: int = SHARDS, slots: int = SLOTS
-) -> DataFrame:
-    """(words, lang, phrase, n): occurrences of every word, and of every phrase of up to ``longest``
-    words that occurs ``threshold`` times in its language, in ``docs`` (lang, text)."""
-    if longest * shards > 250:
-        raise ValueError("longest times shards must not exceed 250")
-    spark = docs.sparkSession
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
-    texts = stored(texts.withColumn("shard", F.spark_partition_id() % shards), "phrase-shards", "shard")
+
+def bit_set(keys: DataFrame, bits: int) -> np.ndarray:
+    """A set of ``bits`` bits with one for each ``key``; no more than these are collected."""
+    slot = F.col("key").bitwiseAND(F.lit(bits - 1)) + 1
+    blocks = keys.groupBy(F.bitmap_bucket_number(slot).alias("block"))
+    out = np.zeros(max(bits // 8, 1 << 12), np.uint8)
+    for row in blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("part")).toLocalIterator():
+        begin = (row["block"] - 1) * len(row["part"])
+        out[begin : begin + len(row["part"])] = np.frombuffer(row["part"], np.uint8)
+    return out[: bits // 8]
+
+
+def frequent_keys(texts: DataFrame, threshold: int, longest: int, shards: int, slots: int) -> DataFrame:
+    """The keys of all phrases of up to ``longest`` words that occur ``threshold`` times in
+    ``texts`` (shard, lang, text), and perhaps some more."""
     since = np.zeros(slots, np.uint8)
     counted, done, step, end = None, [], 0, shards
     while step < end:
-        shard = texts.where(F.col("shard") == step % shards).select("lang", "text")
-        rows = scan(shard, step, shards, longest, since)
+        rows = scan(texts.where(F.col("shard") == step % shards).select("lang", "text"), step, shards, longest, since)
         if counted is not None:
             rows = rows.union(counted)
-        rows = rows.groupBy("since", "words", "lang", "phrase").agg(F.sum("n").alias("n"))
-        rows = stored(rows, "phrase-counts", "since").select("since", "words", "lang", "phrase", "n")
+        rows = stored(rows.groupBy("since", "words", "key").agg(F.sum("n").alias("n")), "phrase-counts", "since")
+        rows = rows.select("since", "words", "key", "n")
         # Phrases that have now seen every shard leave; the others are carried on.
-        done.append(rows.where((F.col("since") == step - shards + 1) & ((F.col("words") == 1) | (F.col("n") >= threshold))))
+        frequent = F.col("n") >= threshold
+        done.append(rows.where((F.col("since") == step - shards + 1) & frequent).select("key"))
         counted = rows.where(F.col("since") > step - shards + 1)
-        new = reached(rows.where((F.col("words") < longest) & (F.col("n") >= threshold)), slots) & (since == 0)
+        reached = bit_set(rows.where(frequent & (F.col("words") < longest)), slots)
+        new = np.unpackbits(reached, bitorder="little").astype(bool) & (since == 0)
         step += 1
         if new.any():
             since[new] = step
             end = step + shards
-    return reduce(DataFrame.union, done).drop("since")
+    return reduce(DataFrame.union, done)
+
+
+def phrase_counts(
+    docs: DataFrame, threshold: int = THRESHOLD, longest: int = LONGEST, shards: int = SHARDS, slots: int = SLOTS
+) -> DataFrame:
+    """(words, lang, phrase, n): occurrences of each phrase of up to ``longest`` words that occurs
+    ``threshold`` times in its language in ``docs`` (lang, text). Each language also has a row
+    of 0 words and a null phrase with the number of all its words."""
+    if longest * shards > 250 or slots & (slots - 1) or slots < 8:
+        raise ValueError("longest times shards must not exceed 250, slots must be a power of two from 8 on")
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
+    texts = stored(texts.withColumn("shard", F.spark_partition_id() % shards), "phrase-shards", "shard")
+    shared = docs.sparkSession.sparkContext.broadcast(
+        bit_set(frequent_keys(texts, threshold, longest, shards, slots), FREQUENT_BITS)
+    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["words", "lang", "phrase", "n"]
+        for lang, text in texts_by_lang(batches):
+            total = [pa.array([0], pa.int32()), pa.array([lang]), pa.nulls(1, pa.string()), pa.array([len(text.keys)])]
+            yield pa.RecordBatch.from_arrays(total, names=names)
+            for length, phrases, counts in count_texts(text, longest, shared.value):
+                same = [pa.array(np.full(len(phrases), length, np.int32)), pa.repeat(lang, len(phrases))]
+                yield pa.RecordBatch.from_arrays([*same, phrases.cast(pa.string()), counts], names=names)
+
+    rows = texts.select("lang", "text").mapInArrow(count, "words int, lang string, phrase string, n bigint")
+    counts = rows.groupBy("words", "lang", "phrase").agg(F.sum("n").alias("n"))
+    return counts.where((F.col("words") == 0) | (F.col("n") >= threshold))
 
 
 def cut_words(phrase: Column, first: Column, size: Column) -> Column:
@@ -210,8 +225,8 @@ def collocations(
     ties go to the more frequent phrase, then by its bytes; other columns are not used.
     """
     counts = stored(phrase_counts(docs.select("lang", "text"), threshold, longest, shards, slots), "phrases")
-    totals = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = counts.where(F.col("n") >= threshold)
+    totals = counts.where("words = 0").select("lang", "n")
+    frequent = counts.where("words > 0")
     phrases = frequent.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"))
 
     part = lambda side, n: frequent.select("lang", F.col("phrase").alias(side), F.col("n").alias(n))

@@ -23,9 +23,13 @@ BASE = 0x5851F42D4C957F2D
 def powers(size: int, inverse: bool = False) -> np.ndarray:
     """The first ``size`` powers of the base or of its inverse modulo 2^64."""
     base = pow(BASE, -1, 1 << 64) if inverse else BASE
-    factors = np.full(size, base, np.uint64)
-    factors[:1] = 1
-    return np.cumprod(factors)
+    factors = np.ones(size, np.uint64)
+    done = 1
+    while done < size:  # doubling: each step multiplies all known powers by the next one
+        more = min(done, size - done)
+        np.multiply(factors[:more], np.uint64(pow(base, done, 1 << 64)), out=factors[done : done + more])
+        done += more
+    return factors
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -56,7 +56,7 @@ def rows():
     return made + [same] * 12 + [(2, "en", None, "", ""), (3, "de", "", "", ""), (4, "fr", text(20_000), "", "")]
 
 
-@pytest.mark.parametrize("longest, shards, slots", [(3, 3, 1 << 24), (4, 2, 1 << 16), (2, 1, 50)])
+@pytest.mark.parametrize("longest, shards, slots", [(3, 3, 1 << 24), (4, 2, 1 << 16), (2, 1, 64)])
 def test_collocations_match_every_phrase(spark, rows, longest, shards, slots):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
     got = collocations(docs, 10, longest, 30, shards, slots)
@@ -69,7 +69,9 @@ def test_every_phrase_sees_each_shard_once(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(4).select("lang", "text")
     got = {(r.lang, r.phrase): r.n for r in phrase_counts(docs, 25, 3, 4).collect()}
     want = every_phrase(rows, 3)
-    assert got == {(lang, " ".join(p)): n for lang, c in want.items() for p, n in c.items() if len(p) == 1 or n >= 25}
+    totals = {(lang, None): sum(n for p, n in c.items() if len(p) == 1) for lang, c in want.items()}
+    totals |= {("de", None): 0}
+    assert got == totals | {(lang, " ".join(p)): n for lang, c in want.items() for p, n in c.items() if n >= 25}
 
 
 def test_empty_table(spark, rows):
