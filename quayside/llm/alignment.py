@@ -10,21 +10,22 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.frames import column, packed, stored, unpacked
+from quayside.llm.frames import column, packed, step_settings, stored, unpacked
 from quayside.llm.perfect_hash import PerfectHash
 from quayside.llm.token_counts import chunks
 from quayside.sources.tables import read_table
 
 #: Characters that are tokenized at once, and documents that are aligned at once.
-CHUNK_CHARS = 200_000
+CHUNK_CHARS = 2_000_000
 CHUNK_DOCS = 500
 #: New pairs that a task gathers before it merges them into those it knows.
 MERGE_PAIRS = 1 << 20
@@ -65,7 +66,10 @@ def piece_tokens(model: bytes) -> list[bytes]:
 
 def encoder(tokenizer_json: str, model: bytes, bytes_a: list[bytes], bytes_b: list[bytes]):
     """A function from texts to their token ids in both vocabularies; none for a text that either
-    tokenizer does not give back byte by byte."""
+    tokenizer does not give back byte by byte.
+
+    If no token of either goes on after a space, texts are cut where a single space parts two
+    words, and each distinct stretch is tokenized once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
     import sentencepiece
     from tokenizers import Tokenizer
@@ -75,19 +79,37 @@ def encoder(tokenizer_json: str, model: bytes, bytes_a: list[bytes], bytes_b: li
     first.no_truncation()
     first.no_padding()
     second = sentencepiece.SentencePieceProcessor(model_proto=model)
-
-    def encode(texts: list[str]) -> list[dict]:
-        spaced = [" " + t for t in texts]
-        out = []
-        for text, a, b in zip(spaced, first.encode_batch_fast(spaced, add_special_tokens=False), second.encode(texts, num_threads=1)):
-            a, whole = a.ids, text.encode()
-            same = len(text) > 1 and whole == b"".join([bytes_a[i] for i in a]) == b"".join([bytes_b[i] for i in b])
-            out.append({"a": a, "b": b} if same else {"a": [], "b": []})
-        return out
+    cut_at = re.compile(r"(?<=\S) (?=\S)")
+    if any(cut_at.search(t.decode(errors="replace")) for t in bytes_a + bytes_b):
+        cut_at = re.compile("(?!)")  # matches nowhere
+
+    def encode(texts: list[str]) -> pa.Array:
+        cut = [cut_at.split(t) if t else [] for t in texts]
+        text = np.repeat(np.arange(len(texts)), [len(c) for c in cut])
+        coded = pa.array(chain.from_iterable(cut), pa.large_string()).dictionary_encode()
+        distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        spaced = [" " + s for s in distinct]
+        a = [e.ids for e in first.encode_batch_fast(spaced, add_special_tokens=False)]
+        b = second.encode(distinct, num_threads=1)
+        back = lambda table, ids: b"".join([table[i] for i in ids])
+        same = np.array([s.encode() == back(bytes_a, x) == back(bytes_b, y) for s, x, y in zip(spaced, a, b)], bool)
+        whole = np.bincount(text, ~same[codes], len(texts)) == 0
+        codes, text = codes[whole[text]], text[whole[text]]
+        return pa.StructArray.from_arrays([joined(ids, codes, text, len(texts)) for ids in (a, b)], ["a", "b"])
 
     return encode
 
 
+def joined(ids: list[list[int]], codes: np.ndarray, text: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text the ids of its stretches, given by their place in ``ids``."""
+    sizes = np.array([len(x) for x in ids], np.int64)
+    values = np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())
+    each = sizes[codes]
+    shift = (np.cumsum(sizes) - sizes)[codes] - (np.cumsum(each) - each)
+    offsets = np.r_[0, np.cumsum(np.bincount(text, each, n_texts))].astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values[np.repeat(shift, each) + np.arange(offsets[-1])])
+
+
 class Alignment:
     """The links of some documents, given as lists of token ids with the documents' offsets and
     the number of bytes of every token of both vocabularies."""
@@ -163,7 +185,8 @@ def linked_pairs(tokens: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> np.
         known = np.unique(np.concatenate([known, *new]))
         yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64))], names=["pair"])
 
-    found = tokens.mapInArrow(distinct, "pair bigint").distinct().toArrow()
+    with step_settings(tokens.sparkSession):
+        found = tokens.mapInArrow(distinct, "pair bigint").distinct().toArrow()
     return np.sort(found.column(0).to_numpy().view(np.uint64))
 
 
@@ -196,8 +219,9 @@ def document_counts(tokens: DataFrame, numbers: PerfectHash, sizes: tuple[np.nda
     vectors = tokens.withColumn("part", F.spark_partition_id()).mapInArrow(count, schema)
     sums = vectors.groupBy("part", "slice").applyInArrow(add, schema).groupBy("slice").applyInArrow(add, schema)
     total = np.zeros(-(-len(numbers.keys) // SLICE) * SLICE, np.int64)
-    for row in sums.toLocalIterator():
-        total[row["slice"] * SLICE : (row["slice"] + 1) * SLICE] = row["counts"]
+    with step_settings(tokens.sparkSession):
+        for row in sums.toLocalIterator():
+            total[row["slice"] * SLICE : (row["slice"] + 1) * SLICE] = row["counts"]
     return total[: len(numbers.keys)]
 
 
@@ -228,7 +252,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, text_co
         encode = encoder(*vocabularies.value)
         kind = pa.struct([("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))])
         for batch in batches:
-            parts = [pa.array(encode(chunk), kind) for chunk in chunks(batch, CHUNK_CHARS)]
+            parts = [encode(chunk) for chunk in chunks(batch, CHUNK_CHARS)]
             yield pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     others = docs.select(*[column(c) for c in docs.columns if c != text_col])
@@ -260,7 +284,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, text_co
             yield pa.concat_arrays(out) if out else pa.array([], RESULT_TYPE)
 
     result = row.select("doc", look_up("tokens").alias("found")).select("doc", "found.*")
-    return result.select(*unpacked(result, others.columns, *RESULT_NAMES))
+    return stored(result.select(*unpacked(result, others.columns, *RESULT_NAMES)), "token-alignment")
 
 
 RESULT_NAMES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]

@@ -36,7 +36,7 @@ SLOTS = 1 << 24
 #: Bits, a power of two, of the broadcast set of frequent phrases; shared ones do no harm either.
 FREQUENT_BITS = 1 << 27
 #: Bytes of text whose phrases a task counts at once.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 #: A phrase gives way to a longer one that makes up this percentage of its occurrences.
 ABSORBED_PERCENT = 50
 TOP = 2000

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.sources.tables import new_workspace
@@ -10,7 +13,12 @@ from quayside.sources.tables import new_workspace
 #: Separator characters of words: space, tab, line feed, vertical tab, form feed, return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings of steps that run at once: shuffle files go as soon as the step is done, and Python
+#: workers get a few MB at a time, however long the rows are.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def column(name: str) -> Column:
@@ -33,18 +41,27 @@ def unpacked(df: DataFrame, names: list[str], *added: str) -> list[Column]:
     return [*kept, *[F.col(a) for a in added]]
 
 
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """The session with ``STEP_SETTINGS``, and with its own settings again afterwards."""
+    before = {name: spark.conf.get(name, None) for name in STEP_SETTINGS}
+    try:
+        for name, value in STEP_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def stored(df: DataFrame, name: str, *parts: str) -> DataFrame:
     """``df`` written as Parquet to the cluster's shared folder and read back: later steps
-    reuse it, and a lost executor costs no recomputation. The shuffle files of the write go
-    as soon as it is done. ``parts`` are columns whose values get folders of their own."""
+    reuse it, and a lost executor costs no recomputation. ``parts`` are columns whose values get
+    folders of their own."""
     spark = df.sparkSession
     path = f"{new_workspace(spark, name)}/rows"
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with step_settings(spark):
         df.write.partitionBy(*parts).parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -59,7 +59,7 @@ def walked(texts, files):
         (len(a), len(b), len(g), len(e), sum(counts[p] == best[p[0]] for p in e), sum(counts[p] for p in e),
          hashlib.sha256(";".join(g).encode()).hexdigest() if g else "")
         for (a, b), e, g in zip(docs, links, groups)
-    ]
+    ]
 
 
 def byte_names():

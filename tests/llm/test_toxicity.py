@@ -17,7 +17,7 @@ def test_subwords_lie_inside_words():
     data = np.frombuffer(b" ab  abcd ", np.uint8)
     found = sorted((int(a), bytes(data[a : a + n])) for n, (at, _) in zip(range(3, 7), subwords(data, 18)) for a in at)
     assert found == [(0, b" ab"), (0, b" ab "), (1, b"ab "), (4, b" ab"), (4, b" abc"), (4, b" abcd"), (4, b" abcd "),
-                     (5, b"abc"), (5, b"abcd"), (5, b"abcd "), (6, b"bcd"), (6, b"bcd "), (7, b"cd ")]
+                     (5, b"abc"), (5, b"abcd"), (5, b"abcd "), (6, b"bcd"), (6, b"bcd "), (7, b"cd ")]
 
 
 def test_unseen_misspellings_share_subwords():
