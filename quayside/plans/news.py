@@ -28,7 +28,7 @@ from quayside.sources.news import (
     validate_news,
 )
 from quayside.sources.tables import new_workspace, read_table
-from quayside.streaming.progress import ProgressTable, day_batches, pending_days
+from quayside.streaming.progress import ProgressTable, day_batches
 
 log = logging.getLogger(__name__)
 
@@ -464,8 +464,8 @@ class NewsPipeline:
             self.progress.seed(t, first_day - datetime.timedelta(days=1))
 
     def run(self, feed: DataFrame, pages: DataFrame | None = None, through: str = NEWS_REPORT) -> None:
-        """Process the next delivered load day after the recorded progress, and no other."""
-        days = pending_days(feed, self._recorded(through))
+        """Process the first delivered load day that is not recorded yet, and no other."""
+        days = self.progress.pending_days(feed, self._stages(through))
         self.load_days(feed, days[:1], pages, through)
 
     def catch_up(
@@ -476,13 +476,14 @@ class NewsPipeline:
         days_per_batch: int | None = None,
         last_day: datetime.date | None = None,
     ) -> None:
-        """Process every delivered load day after the recorded progress, up to ``last_day``."""
-        days = pending_days(feed, self._recorded(through), last_day)
+        """Process every delivered load day that is not recorded yet, up to ``last_day``."""
+        days = self.progress.pending_days(feed, self._stages(through), last_day)
         self.load_days(feed, days, pages, through, days_per_batch)
 
-    def _recorded(self, through: str) -> datetime.date:
+    @staticmethod
+    def _stages(through: str) -> list[str]:
         stages = [RAW_NEWS, CLEAN_NEWS, NEWS_REPORT]
-        return min(self.progress.last_day(s) for s in stages[: stages.index(through) + 1])
+        return stages[: stages.index(through) + 1]
 
     def load_days(
         self,

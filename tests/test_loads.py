@@ -133,6 +133,16 @@ def test_run_takes_the_next_day_and_records_each_day(spark):
     assert pipe.progress.last_day(news.RAW_NEWS) == FIRST_DAY + datetime.timedelta(days=3)
 
 
+def test_late_day_is_still_loaded(spark):
+    days = {0: [(1, "a")], 2: [(3, "c")]}
+    pipe = news.NewsPipeline(spark, new_workspace(spark, "t-late-day"))
+    pipe.seed_progress(FIRST_DAY)
+    pipe.catch_up(_feed(spark, days), through=news.RAW_NEWS)
+    pipe.run(_feed(spark, days | {1: [(2, "b")]}), through=news.RAW_NEWS)
+    assert pipe.raw_rows().count() == 3
+    assert pipe.progress.last_day(news.RAW_NEWS) == FIRST_DAY + datetime.timedelta(days=2)
+
+
 def test_malformed_value_is_quarantined(spark):
     feed = _feed(spark, {0: [(1, "a")]}).union(_feed(spark, {1: [(2, "b")]}, pub_date="March"))
     ws = new_workspace(spark, "t-malformed")
