@@ -1,4 +1,4 @@
-"""Sales requests: JSON quote requests expanded into typed rows, and media requests turned
+"""Sales requests: JSON quote requests expanded into one typed row per offer, and media requests turned
 into intro and outro render records for their project."""
 
 from __future__ import annotations
@@ -8,29 +8,46 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import first_word
 
-# One requested property of a quote request's JSON payload.
-QUOTE_ITEM_SCHEMA = (
-    "property_type: string, property_identifier: string, project: string, division_type: string, division_identifier: string, "
-    "price_usd: double, parking_spaces: int, storage_units: int, credit_years: int, down_payment_percent: double, "
-    "floor_plan_url: string, square_meters: double, comments: string"
-)
+#: A quote request: what its offers have in common, and the offered units.
+QUOTE_REQUEST_SCHEMA = """
+    currency string,
+    valid_until date,
+    payment struct<deposit_percent: double, instalments: int>,
+    offers array<struct<
+        unit: struct<code: string, floor: int, area_m2: double>,
+        list_price: double, discount_percent: double, extras: array<string>, note: string
+    >>
+"""
 
 
-def quote_rows(
-    requests: DataFrame,
-    payload_col: str = "payload",
-    advisor: tuple[str, str, str] = ("", "", ""),
-) -> DataFrame:
-    """One typed row per requested property: 16 fields plus the request id and position.
+def quote_rows(requests: DataFrame, payload_col: str = "payload", contact: str = "") -> DataFrame:
+    """One typed row of 16 fields per offered unit, after the id of its request.
 
-    The payload is a JSON array of ``QUOTE_ITEM_SCHEMA``. The advisor's name, phone and email are
-    the caller's.
+    The payload is a JSON object of ``QUOTE_REQUEST_SCHEMA``. Prices, deposit and instalments follow
+    from the list price; a missing discount is none. ``contact`` is whom the client may answer.
     """
-    payload = F.from_json(F.col(payload_col), f"array<struct<{QUOTE_ITEM_SCHEMA}>>")
-    items = requests.select("request_id", F.posexplode(payload).alias("pos", "item"))
-    name, phone, email = advisor
-    return items.select("request_id", (F.col("pos") + 1).cast("int").alias("item_no"), "item.*").withColumns(
-        {"advisor_name": F.lit(name), "advisor_phone": F.lit(phone), "advisor_email": F.lit(email)}
+    request = requests.select("request_id", F.from_json(payload_col, QUOTE_REQUEST_SCHEMA).alias("request"))
+    offers = request.select("request_id", "request.*").select("*", F.posexplode("offers").alias("place", "offer"))
+    net = F.round(F.col("offer.list_price") * (1 - F.coalesce("offer.discount_percent", F.lit(0.0)) / 100), 2)
+    deposit = F.round(net * F.col("payment.deposit_percent") / 100, 2)
+    return offers.select(
+        "request_id",
+        (F.col("place") + 1).alias("offer_no"),
+        F.col("offer.unit.code").alias("unit_code"),
+        F.col("offer.unit.floor").alias("floor"),
+        F.col("offer.unit.area_m2").alias("area_m2"),
+        "currency",
+        F.col("offer.list_price").alias("list_price"),
+        F.col("offer.discount_percent").alias("discount_percent"),
+        net.alias("net_price"),
+        F.try_divide(net, F.nullif(F.col("offer.unit.area_m2"), F.lit(0.0))).alias("price_per_m2"),
+        deposit.alias("deposit"),
+        F.col("payment.instalments").alias("instalments"),
+        F.try_divide(net - deposit, F.col("payment.instalments").cast("double")).alias("instalment"),
+        F.array_join("offer.extras", ", ").alias("extras"),
+        "valid_until",
+        F.col("offer.note").alias("note"),
+        F.lit(contact).alias("contact"),
     )
 
 
