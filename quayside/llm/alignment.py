@@ -25,7 +25,7 @@ from quayside.llm.token_counts import chunks
 from quayside.sources.tables import read_table
 
 #: Characters that are tokenized at once, and documents that are aligned at once.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
 CHUNK_DOCS = 500
 #: New pairs that a task gathers before it merges them into those it knows.
 MERGE_PAIRS = 1 << 20
