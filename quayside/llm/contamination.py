@@ -62,10 +62,12 @@ def best_match(item: str, text: str) -> tuple[int, int]:
 
 
 class Matcher:
-    """``items``: (item_id, normalised text)."""
+    """``items``: (item_id, normalised text). Items too short for an edit are sought with the spaces
+    around them, so that they never match inside a longer word."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(i, text, len(text) // CHARS_PER_EDIT) for i, text in items]
+        budgets = [len(text) // CHARS_PER_EDIT for _, text in items]
+        self.items = [(i, text if edits else f" {text} ", edits) for (i, text), edits in zip(items, budgets)]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, edits) in enumerate(self.items):
             for at, piece in cut(text, edits):
@@ -77,7 +79,7 @@ class Matcher:
 
     def hits(self, text: str) -> list[dict]:
         """Each item once per text, at its best place; a place is one in the normalised text."""
-        text = normal(text)
+        text = f" {normal(text)} "
         tried: set[tuple[int, int]] = set()
         found: dict[int, tuple[int, int]] = {}
         for last, (size, places) in self.pieces.iter(text):
@@ -93,7 +95,7 @@ class Matcher:
                 tried.add((n, begin))
                 least, end = best_match(item, text[begin:stop])
                 if least <= edits and least < found.get(n, (edits + 1, 0))[0]:
-                    found[n] = (least, max(0, begin + end - len(item)))
+                    found[n] = (least, max(0, begin + end - len(item) - bool(edits)))
         return [{"item_id": self.items[n][0], "start": start, "edits": edits} for n, (edits, start) in sorted(found.items())]
 
 
@@ -113,7 +115,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") ->
     """The rows of ``docs`` with ``leaks``: the items of ``benchmark`` (item_id, text) that the text
     holds with at most one edit per 20 characters, each with its place and number of edits.
 
-    Case, punctuation and white space do not count. Items without letters and digits are never
+    Case, punctuation and white space do not count. Items of under 20 characters match whole words
+    only. Items without letters and digits are never
     found; null texts hold nothing. An input column called leaks is replaced.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0

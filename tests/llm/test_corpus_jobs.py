@@ -189,3 +189,9 @@ def test_pipeline_stages_keep_the_columns(spark, odd):
     result = corpus_pipeline.run(spark, odd)
     assert set(result.columns) == {*first.columns, "size", "shard", "slot"}
     assert 0 < result.select("doc_id").distinct().count() < first.count()
+
+
+def test_short_items_match_whole_words():
+    matcher = contamination.Matcher([(1, "art"), (2, "a")])
+    found = {text: [(h["item_id"], h["start"]) for h in matcher.hits(text)] for text in ("Party time", "Modern art!", "is A b", "")}
+    assert found == {"Party time": [], "Modern art!": [(1, 7)], "is A b": [(2, 3)], "": []}
