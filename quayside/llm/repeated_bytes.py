@@ -199,7 +199,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A byte goes if it lies in a 100-byte string that also starts earlier: in a document of a
     smaller id, or earlier in the same. Strings are judged on the input. Shorter and null texts lose
-    nothing. Ids must be unique.
+    nothing. A row given several times counts once, and each of its copies keeps what it keeps;
+    other rows must not share an id.
     """
     docs = docs.select("doc_id", "text")
     runs = docs.select("doc_id", F.explode(runs_of(F.col("text"))).alias("run")).select("doc_id", "run.*")
@@ -220,7 +221,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     single = strings.groupBy("hash").agg(F.min(F.struct("doc_id", (F.col("at") + F.col("i")).alias("at"))).alias("first"))
     firsts = alone.union(sorted_ones).union(single.select("first.doc_id", "first.at", F.lit(1).cast("long")))
     firsts = stored(firsts.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("firsts")), "first-strings")
-    suspects = suspects.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
+    suspects = suspects.groupBy("doc_id").agg(F.collect_set(F.struct("at", "n")).alias("runs"))
     marked = docs.join(suspects.join(firsts, "doc_id", "left"), "doc_id", "left")
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return marked.select("doc_id", "text", without_repeats(data, F.col("runs"), F.col("firsts")).alias("result")).select(

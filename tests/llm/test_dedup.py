@@ -136,6 +136,13 @@ def test_repeated_bytes_match_brute_force(spark, monkeypatch, key_texts):
     assert [(bytes(got[i].kept), len(got[i].removed)) for i in range(1, len(texts) + 1)] == want
 
 
+def test_rows_given_twice_keep_their_text(spark):
+    once = " ".join(WORDS[:90])
+    rows = [(1, once), (1, once), (2, "before " + once), (3, None), (3, None)]
+    got = repeated_bytes.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in got) == [(1, once), (1, once), (2, "before "), (3, ""), (3, "")]
+
+
 def stream_groups(spark, docs, folder, **options):
     docs.write.mode("append").parquet(f"{folder}/in")
     arriving = spark.readStream.schema(docs.schema).parquet(f"{folder}/in").withColumn("file", F.col("_metadata.file_path"))
