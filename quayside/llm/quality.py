@@ -17,6 +17,8 @@ from quayside.sources.tables import read_table
 
 #: Labelled rows that the model is fitted on at most, the first by a hash of their id.
 FIT_ROWS = 20_000
+#: How many times as many labels are looked up as the model takes, in case some have no document.
+SPARE = 1.5
 #: Kinds of bytes whose shares are measured.
 BYTE_KINDS = [
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -76,6 +78,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
     row_id = column(id_col)
     measured = docs.where(~held_out(row_id)).select(row_id.alias("row_id"), measures_of(column(text_col)).alias("measures"))
     known = labels.where("quality IN (0, 1)").groupBy(column(id_col).alias("row_id")).agg(F.max("quality").alias("quality"))
+    known = known.where(~held_out(F.col("row_id")))
+    # The first rows by hash lie under a share of all hashes. Cutting there with room to spare keeps
+    # every task from sending as many rows as the model takes in all.
+    share = SPARE * fit_rows / max(known.count(), 1)
+    if share < 1:
+        known = known.where(F.xxhash64("row_id") < int((share - 0.5) * 2**64))
     learnt = measured.join(known, "row_id").orderBy(F.xxhash64("row_id"), "row_id", "measures").limit(fit_rows).toPandas()
     model = AdditiveModel()
     if len(learnt):
