@@ -191,6 +191,15 @@ def test_pipeline_stages_keep_the_columns(spark, odd):
     assert 0 < result.select("doc_id").distinct().count() < first.count()
 
 
+def test_stages_leave_columns_of_any_name_alone(spark, odd):
+    names = ["score", "held_out", "leaks", "size", "copy", "repeats", "a.b"]
+    docs = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text", "source", *[F.lit(n).alias(n) for n in names])
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.drop_leaks, corpus_pipeline.mix):
+        result = stage(spark, docs, odd)
+        assert result.columns == docs.columns
+        assert [tuple(r) for r in result.select(*[F.col(f"`{n}`") for n in names]).distinct().collect()] == [tuple(names)]
+
+
 def test_short_items_match_whole_words():
     matcher = contamination.Matcher([(1, "art"), (2, "a")])
     found = {text: [(h["item_id"], h["start"]) for h in matcher.hits(text)] for text in ("Party time", "Modern art!", "is A b", "")}
