@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +27,7 @@ from quayside.sources.news import (
     conform_news,
     validate_news,
 )
+from quayside.sources.pages import PageStore
 from quayside.sources.tables import new_workspace, read_table
 from quayside.streaming.progress import ProgressTable, day_batches
 
@@ -187,6 +188,12 @@ def page_paragraphs(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_texts(pages: DataFrame) -> DataFrame:
+    """Each page's status, error and readable text: NULL without html, empty without paragraphs."""
+    text = F.when(F.col("html").isNotNull(), paragraph_text(paragraph_list(F.col("html"))))
+    return pages.select(F.col("url").alias("source_url"), "http_status", "fetch_error", text.alias("content"))
+
+
 # --------------------------------------------------------------------------- cleaning and ranking
 
 
@@ -342,8 +349,9 @@ def score_two_back(scores: DataFrame, offset: int = 2) -> DataFrame:
     )
 
 
-def port_status(scores: DataFrame, warning: float = 50.0, critical: float = 80.0) -> DataFrame:
-    """Risk percent against the place's running maximum, and its status level."""
+def port_status(scores: DataFrame, warning: float = 50.0, critical: float = 80.0, keep: Sequence[str] = ()) -> DataFrame:
+    """Risk percent against the place's running maximum, and its status level, beside the columns
+    in ``keep``."""
     w = Window.partitionBy("location_code").orderBy("news_date").rowsBetween(Window.unboundedPreceding, 0)
     with_max = scores.withColumn("running_max", F.max("disruption_score").over(w).cast("long"))
     risk = F.try_divide(
@@ -352,7 +360,7 @@ def port_status(scores: DataFrame, warning: float = 50.0, critical: float = 80.0
     )
     status = F.when(risk > critical, "critical").when(risk > warning, "warning").otherwise("normal")
     return with_max.select(
-        "news_date", "location_code", "disruption_score", "running_max", risk.alias("risk_percent"), status.alias("status")
+        "news_date", "location_code", "disruption_score", "running_max", risk.alias("risk_percent"), status.alias("status"), *keep
     )
 
 
@@ -406,9 +414,13 @@ class NewsPipeline:
     clean_news   partitioned by news_date, rewritten whole for every touched news date
     news_report  partitioned by news_date, rewritten whole for every touched news date
     quarantine   rejected rows with a reason, partitioned by load day
+    pages        pages fetched for the top-ranked articles, if there is a ``fetcher`` (see
+                 ``fetch_pages``); cleaning then reads these instead of pages it is given
     """
 
-    def __init__(self, spark: SparkSession, workspace: str, routes: Sequence[str] = PACIFIC_CODES):
+    def __init__(
+        self, spark: SparkSession, workspace: str, routes: Sequence[str] = PACIFIC_CODES, fetcher: Callable | None = None
+    ):
         self.spark = spark
         self.ws = workspace.rstrip("/")
         self.routes = list(routes)
@@ -417,6 +429,8 @@ class NewsPipeline:
         self.report = PartitionedTable(spark, f"{self.ws}/news_report", "news_date")
         self.quarantine = PartitionedTable(spark, f"{self.ws}/news_quarantine", "extraction_date")
         self.progress = ProgressTable(spark, f"{self.ws}/progress")
+        self.pages = PageStore(spark, f"{self.ws}/pages")
+        self.fetcher = fetcher
 
     # raw ----------------------------------------------------------------
     def load_raw_batch(self, batch: DataFrame) -> list[datetime.date]:
@@ -449,7 +463,11 @@ class NewsPipeline:
         if not dates:
             return
         raw = self.raw.read().where(F.col("news_date").isin(list(dates)))
-        cleaned = attach_pages(clean_articles(raw, self.routes), pages).select(*CLEAN_COLUMNS)
+        ranked = clean_articles(raw, self.routes)
+        if self.fetcher is not None:
+            self.pages.fetch_missing(ranked.where("rank <= 3").select(F.col("source_url").alias("url")), self.fetcher)
+            pages = self.pages.latest()
+        cleaned = attach_pages(ranked, pages).select(*CLEAN_COLUMNS)
         self.clean.replace_partitions(cleaned, list(dates))
 
     def refresh_report(self, dates: Sequence[datetime.date]) -> None:

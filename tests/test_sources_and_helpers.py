@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayside.operators import joins
 from quayside.operators.filters import drop_missing, filter_codes, filter_dates, stamp_load
 from quayside.operators.quality import check_field_counts
-from quayside.sources.archives import day_manifest, fetch_archives, read_zipped_tsv
+from quayside.sources.archives import archive_lines, day_manifest, fetch_archives
 from quayside.sources.tables import scan_table
 
 
@@ -43,8 +43,8 @@ def test_fetch_then_read_archives(spark):
         datetime.date(2024, 1, 2): "failed",
         datetime.date(2024, 1, 3): "fetched",
     }
-    rows = read_zipped_tsv(spark, landing, ["id", "name", "tag"]).orderBy("id").collect()
-    assert [(r.id, r.name, r.tag) for r in rows] == [("1", "a", "x"), ("2", "b", None), ("3", "c", "z")]
+    lines = archive_lines(spark, landing).where("line IS NOT NULL").orderBy("line").collect()
+    assert [(r.load_day.day, r.line) for r in lines] == [(1, "1\ta\tx"), (1, "2\tb"), (3, "3\tc\tz\textra")]
     lines = spark.createDataFrame([("1\ta\tx",), ("2\tb",)], "line string")
     assert [r.line for r in check_field_counts(lines, "\t", 3).collect()] == ["2\tb"]
 
