@@ -195,6 +195,31 @@ def vendor_risk(
     return shares.withColumn("score", score).withColumn("level", level)
 
 
+def purchase_recommendations(purchases: DataFrame, risk: DataFrame, tie: float = 1e-9) -> DataFrame:
+    """Per buyer and item: what was bought, the cheapest vendor of the item that is not at red risk,
+    and what the same quantity would have cost there.
+
+    A vendor's price is its mean unit price for the item over all buyers. Prices within ``tie`` of
+    the least are equal and go to the least vendor, so all buyers of an item get one answer, NULL if
+    every vendor is at red risk. ``risk`` is the result of ``vendor_risk``.
+    """
+    priced = purchases.where(F.col("unit_price").isNotNull())
+    offers = priced.groupBy("item", "vendor").agg(F.avg("unit_price").alias("price"))
+    offers = offers.join(risk.where(F.col("level") == "red").select("vendor"), "vendor", "left_anti")
+    least = offers.groupBy("item").agg(F.min("price").alias("least"))
+    cheapest = offers.join(least, "item").where(F.col("price") - F.col("least") <= F.abs("least") * tie)
+    best = cheapest.groupBy("item").agg(F.min(F.struct("vendor", "price")).alias("best"))
+    bought = priced.groupBy("buyer", "item").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("quantity").alias("quantity"), F.sum("amount").alias("spent")
+    )
+    return bought.join(best, "item", "left").select(
+        "buyer", "item", "purchases", "quantity", "spent",
+        F.col("best.vendor").alias("recommended_vendor"),
+        F.col("best.price").alias("recommended_price"),
+        (F.col("best.price") * F.col("quantity")).alias("expected_cost"),
+    )
+
+
 def standardise_name(c: str | Column) -> Column:
     """Vendor or category name in one form: lower case, punctuation read as a space, single
     spaces, no outer spaces."""
