@@ -96,6 +96,8 @@ def count_keys(text: Words, step: int, shards: int, longest: int, since: np.ndar
             if begin <= step < begin + shards:
                 yield int(begin), length, *np.unique(keys[begins == begin], return_counts=True)
         known = since[slots_of(keys, len(since))]
+        # A shared entry may be older than the phrase's own count, which longer phrases need.
+        known = np.maximum(known, begins) * (known > 0)
 
 
 def count_texts(text: Words, longest: int, frequent: np.ndarray) -> Iterator[tuple]:

@@ -6,9 +6,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from quayside.llm.collocations import collocations, phrase_counts
+from quayside.llm.collocations import Words, collocations, count_keys, phrase_counts
+from quayside.llm.words import byte_chunks
 
 SCHEMA = "n_chars bigint, lang string, text string, since string, words string"
 
@@ -74,5 +77,19 @@ def test_every_phrase_sees_each_shard_once(spark, rows):
     assert got == totals | {(lang, " ".join(p)): n for lang, c in want.items() for p, n in c.items() if n >= 25}
 
 
+def test_phrases_that_share_an_entry_are_counted_in_full():
+    """Made-up texts, and a table of few entries that fill up at different steps."""
+    rng = random.Random(5)
+    shards = [[" ".join(rng.choices("abcdefgh", k=60)) for _ in range(4)] for _ in range(3)]
+    texts = [Words(*next(byte_chunks(pa.array(shard))), "en") for shard in shards]
+    since = np.random.default_rng(1).integers(1, 4, 64).astype(np.uint8)
+    counted = Counter()
+    for step in range(7):
+        for _, length, keys, counts in count_keys(texts[step % 3], step, 3, 3, np.where(since <= step, since, 0)):
+            if length == 3:
+                counted.update(dict(zip(keys.tolist(), counts.tolist())))
+    assert sum(counted.values()) == sum(len(t.keys) - 2 * 4 for t in texts)
+
+
 def test_empty_table(spark, rows):
     assert collocations(spark.createDataFrame(rows, SCHEMA).limit(0)).count() == 0
