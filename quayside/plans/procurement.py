@@ -23,11 +23,9 @@ def _day_no(c: str = "day") -> Column:
     return F.unix_date(F.col(c))
 
 
-def split_purchases(
-    purchases: DataFrame, limit: float = SPLIT_LIMIT, days: int = SPLIT_DAYS, just_below: float = JUST_BELOW
-) -> DataFrame:
-    """(buyer, vendor, day) whose trailing ``days``-day window of under-limit purchases has
-    at least two purchases totalling the limit or more.
+def _split_windows(purchases: DataFrame, limit: float, days: int, just_below: float = JUST_BELOW) -> DataFrame:
+    """Per buyer, vendor and day: the under-limit purchases of the day (``_n``) and of the trailing
+    ``days`` days, and whether these are ``_reported`` as split.
 
     Purchases are first summed per pair and day, so the window runs over at most one row per
     calendar day of each pair, however many purchases a day holds.
@@ -40,12 +38,20 @@ def split_purchases(
     )
     w = Window.partitionBy("buyer", "vendor").orderBy(_day_no()).rangeBetween(-(days - 1), 0)
     windows = daily.select(
-        "buyer", "vendor", "day",
+        "buyer", "vendor", "day", "_n",
         F.sum("_n").over(w).cast("long").alias("purchases"),
         F.sum("_total").over(w).alias("window_total"),
         F.sum("_jb").over(w).cast("long").alias("just_below"),
     )
-    return windows.where((F.col("purchases") >= 2) & (F.col("window_total") >= limit))
+    return windows.withColumn("_reported", (F.col("purchases") >= 2) & (F.col("window_total") >= limit))
+
+
+def split_purchases(
+    purchases: DataFrame, limit: float = SPLIT_LIMIT, days: int = SPLIT_DAYS, just_below: float = JUST_BELOW
+) -> DataFrame:
+    """(buyer, vendor, day) whose trailing ``days``-day window of under-limit purchases has
+    at least two purchases totalling the limit or more."""
+    return _split_windows(purchases, limit, days, just_below).where("_reported").drop("_n", "_reported")
 
 
 def item_stats(
@@ -158,29 +164,26 @@ def vendor_risk(
     """Weighted share of inflated, outlier and split purchases per vendor, and its level. The
     split share is one of the vendor's purchases under the limit, 0 if it has none.
 
-    Item statistics join back to the purchases once; whether a purchase lies in a reported
-    split window is decided on the pair's daily rows, whose window looks ``days`` ahead.
+    Item statistics join back to the purchases once. Purchases in reported split windows are counted
+    on the pair's daily rows, whose window looks ``days`` ahead, and never joined back.
     """
     stats = item_stats(purchases, cutoff).select(
         "item", "baseline", "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std")
     )
-    reported = split_purchases(purchases, limit, days).select("buyer", "vendor", "day", F.lit(1).alias("_rep"))
-    daily = purchases.where(F.col("amount") < limit).select("buyer", "vendor", "day").distinct()
     w = Window.partitionBy("buyer", "vendor").orderBy(_day_no()).rangeBetween(0, days - 1)
-    covered = (
-        daily.join(reported, ["buyer", "vendor", "day"], "left")
-        .select("buyer", "vendor", "day", (F.max(F.coalesce("_rep", F.lit(0))).over(w) == 1).alias("_covered"))
+    known = F.col("buyer").isNotNull() & F.col("vendor").isNotNull() & F.col("day").isNotNull()
+    daily = _split_windows(purchases, limit, days).select("vendor", "_n", (F.max("_reported").over(w) & known).alias("_covered"))
+    splits = daily.groupBy(F.col("vendor").alias("_vendor")).agg(
+        F.sum(F.when(F.col("_covered"), F.col("_n")).otherwise(0)).alias("_split"), F.sum("_n").alias("_under")
     )
-    rows = purchases.join(stats, "item", "left").join(covered, ["buyer", "vendor", "day"], "left")
+    rows = purchases.select("vendor", "item", "day", "unit_price").join(stats, "item", "left")
     inflated = (F.col("day") >= F.lit(cutoff)) & (F.col("unit_price") > F.lit(factor) * F.col("baseline"))
-    split = (F.col("amount") < limit) & F.col("_covered")
     per = rows.groupBy("vendor").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.coalesce(inflated, F.lit(False))).alias("_inf"),
         F.count_if(F.coalesce(_outlier_flag(z), F.lit(False))).alias("_out"),
-        F.count_if(F.coalesce(split, F.lit(False))).alias("_split"),
-        F.count_if(F.coalesce(F.col("amount") < limit, F.lit(False))).alias("_under"),
     )
+    per = per.join(splits, F.col("vendor").eqNullSafe(F.col("_vendor")), "left")
     shares = per.select(
         "vendor", "n",
         (F.col("_inf") / F.col("n")).alias("inflated_share"),
