@@ -209,8 +209,8 @@ def purchase_recommendations(purchases: DataFrame, risk: DataFrame, tie: float =
     priced = purchases.where(F.col("unit_price").isNotNull())
     offers = priced.groupBy("item", "vendor").agg(F.avg("unit_price").alias("price"))
     offers = offers.join(risk.where(F.col("level") == "red").select("vendor"), "vendor", "left_anti")
-    least = offers.groupBy("item").agg(F.min("price").alias("least"))
-    cheapest = offers.join(least, "item").where(F.col("price") - F.col("least") <= F.abs("least") * tie)
+    offers = offers.withColumn("least", F.min("price").over(Window.partitionBy("item")))
+    cheapest = offers.where(F.col("price") - F.col("least") <= F.abs("least") * tie)
     best = cheapest.groupBy("item").agg(F.min(F.struct("vendor", "price")).alias("best"))
     bought = priced.groupBy("buyer", "item").agg(
         F.count(F.lit(1)).alias("purchases"), F.sum("quantity").alias("quantity"), F.sum("amount").alias("spent")

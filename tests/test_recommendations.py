@@ -20,3 +20,11 @@ def test_cheapest_vendor_not_at_red_risk(spark):
         (2, 7): (3, 5.0, 33.0, 11, 8.0, 40.0),
         (1, 8): (1, 1.0, 5.0, None, None, None),
     }
+
+
+def test_offers_are_not_joined_with_themselves(spark):
+    """The only joins are those with the vendors at red risk and with the best offers."""
+    purchases = spark.createDataFrame([], "buyer int, vendor long, item long, amount double, quantity double, unit_price double")
+    risk = spark.createDataFrame([], "vendor long, level string")
+    plan = purchase_recommendations(purchases, risk)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Join ") == 2
