@@ -18,6 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -126,9 +127,8 @@ def texts_by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Word
                 yield lang, Words(*chunk, lang)
 
 
-def scan(docs: DataFrame, step: int, shards: int, longest: int, since: np.ndarray) -> DataFrame:
+def scan(docs: DataFrame, step: int, shards: int, longest: int, shared: Broadcast[np.ndarray]) -> DataFrame:
     """(since, words, key, n) for the phrases of one shard (lang, text) that are due, partly added up."""
-    shared = docs.sparkSession.sparkContext.broadcast(since)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, text in texts_by_lang(batches):
@@ -145,7 +145,7 @@ def bit_set(keys: DataFrame, bits: int) -> np.ndarray:
     slot = F.col("key").bitwiseAND(F.lit(bits - 1)) + 1
     blocks = keys.groupBy(F.bitmap_bucket_number(slot).alias("block"))
     out = np.zeros(max(bits // 8, 1 << 12), np.uint8)
-    for row in blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("part")).toLocalIterator():
+    for row in blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("part")).collect():
         begin = (row["block"] - 1) * len(row["part"])
         out[begin : begin + len(row["part"])] = np.frombuffer(row["part"], np.uint8)
     return out[: bits // 8]
@@ -157,10 +157,12 @@ def frequent_keys(texts: DataFrame, threshold: int, longest: int, shards: int, s
     since = np.zeros(slots, np.uint8)
     counted, done, step, end = None, [], 0, shards
     while step < end:
-        rows = scan(texts.where(F.col("shard") == step % shards).select("lang", "text"), step, shards, longest, since)
+        shared = texts.sparkSession.sparkContext.broadcast(since)
+        rows = scan(texts.where(F.col("shard") == step % shards).select("lang", "text"), step, shards, longest, shared)
         if counted is not None:
             rows = rows.union(counted)
         rows = stored(rows.groupBy("since", "words", "key").agg(F.sum("n").alias("n")), "phrase-counts", "since")
+        shared.destroy()  # every executor has a copy on its disk
         rows = rows.select("since", "words", "key", "n")
         # Phrases that have now seen every shard leave; the others are carried on.
         frequent = F.col("n") >= threshold

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -91,5 +92,13 @@ def test_phrases_that_share_an_entry_are_counted_in_full():
     assert sum(counted.values()) == sum(len(t.keys) - 2 * 4 for t in texts)
 
 
+def test_tables_of_earlier_scans_are_removed(spark, rows, monkeypatch):
+    """Each scan broadcasts a new table; only the one of the last cycle stays on disk."""
+    made, broadcast = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: made.append(broadcast(self, value)) or made[-1])
+    phrase_counts(spark.createDataFrame(rows, SCHEMA).select("lang", "text"), 25, 3, 2)
+    assert len(made) > 2 and [os.path.exists(b._path) for b in made] == [False] * (len(made) - 1) + [True]
+
+
 def test_empty_table(spark, rows):
     assert collocations(spark.createDataFrame(rows, SCHEMA).limit(0)).count() == 0
