@@ -16,17 +16,22 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.frames import column, packed, step_settings, stored, unpacked
 from quayside.llm.perfect_hash import PerfectHash
-from quayside.llm.token_counts import chunks
+from quayside.llm.words import byte_chunks
 from quayside.sources.tables import read_table
 
-#: Characters that are tokenized at once, and documents that are aligned at once.
-CHUNK_CHARS = 500_000
+#: Bytes of text that are tokenized at once, and documents that are aligned at once.
+CHUNK_BYTES = 500_000
 CHUNK_DOCS = 500
+#: Stretches of text that are joined for the tokenizers, which take a while to start on each text.
+JOINED = 64
+#: First bytes of white space outside ASCII in UTF-8.
+OPENS_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 #: New pairs that a task gathers before it merges them into those it knows.
 MERGE_PAIRS = 1 << 20
 #: Counts that travel together when vectors are added up, and tasks whose vectors are added first.
@@ -64,12 +69,37 @@ def piece_tokens(model: bytes) -> list[bytes]:
     ]
 
 
+def stretches(data: np.ndarray, offsets: np.ndarray, cut: bool) -> tuple[pa.Array, np.ndarray]:
+    """The texts, cut at single spaces between words if ``cut``, and the text of each stretch."""
+    at = np.zeros(0, np.int64)
+    if cut:
+        inner = ~beside_space(data)
+        space = data == ord(" ")
+        space[offsets[:-1][np.diff(offsets) > 0]] = space[offsets[1:][np.diff(offsets) > 0] - 1] = False
+        at = np.flatnonzero(space[1:-1] & inner[:-2] & inner[2:]) + 1
+    begins = np.sort(np.r_[offsets[:-1][np.diff(offsets) > 0], at + 1])
+    text = np.searchsorted(offsets, begins, side="right") - 1
+    kept = np.ones(len(data), bool)
+    kept[at] = False
+    ends = np.r_[begins - np.searchsorted(at, begins), len(data) - len(at)].astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(ends), pa.py_buffer(data[kept])), text
+
+
+def beside_space(data: np.ndarray) -> np.ndarray:
+    """Bytes of characters that are white space or share their first byte with some."""
+    first = OPENS_SPACE[data]
+    out = first | (data <= 0x20) | (data == 0x7F)
+    out[1:] |= first[:-1]
+    out[2:] |= first[:-2] & (data[:-2] >= 0xE0)
+    return out
+
+
 def encoder(tokenizer_json: str, model: bytes, bytes_a: list[bytes], bytes_b: list[bytes]):
-    """A function from texts to their token ids in both vocabularies; none for a text that either
-    tokenizer does not give back byte by byte.
+    """A function from texts, as bytes and offsets, to their token ids in both vocabularies; none
+    for a text that either tokenizer does not give back byte by byte.
 
     If no token of either goes on after a space, texts are cut where a single space parts two
-    words, and each distinct stretch is tokenized once."""
+    words. Each distinct stretch is tokenized once, many of them joined to one text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
     import sentencepiece
     from tokenizers import Tokenizer
@@ -79,33 +109,67 @@ def encoder(tokenizer_json: str, model: bytes, bytes_a: list[bytes], bytes_b: li
     first.no_truncation()
     first.no_padding()
     second = sentencepiece.SentencePieceProcessor(model_proto=model)
-    cut_at = re.compile(r"(?<=\S) (?=\S)")
-    if any(cut_at.search(t.decode(errors="replace")) for t in bytes_a + bytes_b):
-        cut_at = re.compile("(?!)")  # matches nowhere
-
-    def encode(texts: list[str]) -> pa.Array:
-        cut = [cut_at.split(t) if t else [] for t in texts]
-        text = np.repeat(np.arange(len(texts)), [len(c) for c in cut])
-        coded = pa.array(chain.from_iterable(cut), pa.large_string()).dictionary_encode()
-        distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        spaced = [" " + s for s in distinct]
-        a = [e.ids for e in first.encode_batch_fast(spaced, add_special_tokens=False)]
-        b = second.encode(distinct, num_threads=1)
-        back = lambda table, ids: b"".join([table[i] for i in ids])
-        same = np.array([s.encode() == back(bytes_a, x) == back(bytes_b, y) for s, x, y in zip(spaced, a, b)], bool)
-        whole = np.bincount(text, ~same[codes], len(texts)) == 0
+    cut = not any(re.search(r"\S \S", t.decode(errors="replace")) for t in bytes_a + bytes_b)
+    tables = [pa.array(t, pa.large_binary()) for t in (bytes_a, bytes_b)]
+
+    def tokenize(parts: pa.Array, together: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+        """Which parts both tokenizers give back, and by vocabulary the ids and where those of each
+        part begin and end; ``together`` parts are tokenized as one text."""
+        firsts = np.r_[np.arange(0, len(parts), together), len(parts)]
+        texts = pc.binary_join(pa.ListArray.from_arrays(firsts.astype(np.int32), parts), pa.scalar(" ", parts.type)).to_pylist()
+        wanted = [b" " + t.encode() for t in texts]
+        ends = np.cumsum(pc.binary_length(parts).to_numpy() + 1)
+        text = np.arange(len(parts)) // together
+        same, found = np.ones(len(texts), bool), []
+        ids_a = [e.ids for e in first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        for table, ids in zip(tables, (ids_a, second.encode(texts, num_threads=1))):
+            until = np.r_[0, np.cumsum([len(x) for x in ids])]
+            values = np.fromiter(chain.from_iterable(ids), np.int32, until[-1])
+            tokens = table.take(pa.array(values))
+            places = np.r_[0, np.cumsum(pc.binary_length(tokens).to_numpy())]
+            given = tokens.buffers()[2].to_pybytes() if len(tokens) else b""
+            same &= [given[a:b] == w for (a, b), w in zip(pairwise(places[until].tolist()), wanted)]
+            # A text that is not given back moves those behind it.
+            moved = places[until[:-1]] - np.r_[0, ends[firsts[1:-1] - 1]]
+            stops = np.searchsorted(places, ends + moved[text])
+            starts = np.r_[0, stops[:-1]]
+            starts[firsts[:-1]] = until[:-1]
+            found.append((values, starts, stops))
+        return same[text], found
+
+    def encode(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        parts, text = stretches(data, offsets, cut)
+        coded = parts.dictionary_encode()
+        distinct, codes = coded.dictionary, coded.indices.to_numpy()
+        # Spaces at the ends of a text would run into the space between joined stretches.
+        _, ends, inside = distinct.buffers()
+        ends = np.frombuffer(ends, np.int64)[: len(distinct) + 1]
+        odd = beside_space(np.frombuffer(inside, np.uint8)[: ends[-1]]) if len(distinct) else np.zeros(0, bool)
+        alone = odd[ends[:-1]] | odd[ends[1:] - 1] | (not cut) if len(distinct) else odd
+        same = np.zeros(len(distinct), bool)
+        ids = [(np.zeros(0, np.int32), same.astype(np.int64), same.astype(np.int64)) for _ in tables]
+        for together, which in ((JOINED, np.flatnonzero(~alone)), (1, None)):
+            which = np.flatnonzero(~same) if which is None else which
+            if not len(which):
+                continue
+            same[which], found = tokenize(distinct.take(pa.array(which)), together)
+            for side, (values, starts, stops) in enumerate(found):
+                known, begins, ends = ids[side]
+                begins[which], ends[which] = starts + len(known), stops + len(known)
+                ids[side] = np.r_[known, values], begins, ends
+        n_texts = len(offsets) - 1
+        whole = np.bincount(text, ~same[codes], n_texts) == 0
         codes, text = codes[whole[text]], text[whole[text]]
-        return pa.StructArray.from_arrays([joined(ids, codes, text, len(texts)) for ids in (a, b)], ["a", "b"])
+        return pa.StructArray.from_arrays([joined(*side, codes, text, n_texts) for side in ids], ["a", "b"])
 
     return encode
 
 
-def joined(ids: list[list[int]], codes: np.ndarray, text: np.ndarray, n_texts: int) -> pa.Array:
-    """For each text the ids of its stretches, given by their place in ``ids``."""
-    sizes = np.array([len(x) for x in ids], np.int64)
-    values = np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())
-    each = sizes[codes]
-    shift = (np.cumsum(sizes) - sizes)[codes] - (np.cumsum(each) - each)
+def joined(values: np.ndarray, begins: np.ndarray, ends: np.ndarray, codes: np.ndarray, text: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text the ids of its stretches, given by number; those of stretch i are
+    ``values[begins[i]:ends[i]]``."""
+    each = (ends - begins)[codes]
+    shift = begins[codes] - (np.cumsum(each) - each)
     offsets = np.r_[0, np.cumsum(np.bincount(text, each, n_texts))].astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values[np.repeat(shift, each) + np.arange(offsets[-1])])
 
@@ -252,7 +316,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, text_co
         encode = encoder(*vocabularies.value)
         kind = pa.struct([("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))])
         for batch in batches:
-            parts = [encode(chunk) for chunk in chunks(batch, CHUNK_CHARS)]
+            parts = [encode(*chunk) for chunk in byte_chunks(batch, CHUNK_BYTES)]
             yield pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     others = docs.select(*[column(c) for c in docs.columns if c != text_col])

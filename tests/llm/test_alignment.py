@@ -7,10 +7,12 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from quayside.llm.alignment import align_tokens
+from quayside.llm.alignment import align_tokens, byte_level_tokens, encoder, piece_tokens
 from quayside.llm.perfect_hash import PerfectHash
+from quayside.llm.words import byte_chunks
 
 SCHEMA = "doc_id bigint, text string, tokens string, doc string"
 
@@ -84,6 +86,28 @@ def test_alignment_matches_a_walk_over_bytes(spark, files):
     assert [rows[i] for i in range(len(texts))] == walked(texts, files)
 
 
+def test_tokenizers_get_joined_stretches(files, monkeypatch):
+    """Made-up texts of many different words, whose tokens are those of the whole texts."""
+    import sentencepiece
+
+    handed = []
+
+    class Recorded(sentencepiece.SentencePieceProcessor):
+        def encode(self, texts, **options):
+            handed.extend(texts)
+            return super().encode(texts, **options)
+
+    texts = [" ".join(f"w{i * j}x" for j in range(300)) for i in range(1, 20)] + [" a b ", "c  d e", "é\u3000 f g", ""]
+    whole = sentencepiece.SentencePieceProcessor(model_file=files[1]).encode(texts)
+    monkeypatch.setattr(sentencepiece, "SentencePieceProcessor", Recorded)
+    with open(files[0], encoding="utf-8") as tokenizer, open(files[1], "rb") as model:
+        vocabularies = tokenizer.read(), model.read()
+    encode = encoder(*vocabularies, byte_level_tokens(vocabularies[0]), piece_tokens(vocabularies[1]))
+    found = encode(*next(byte_chunks(pa.array(texts))))
+    assert found.field("b").to_pylist() == whole
+    assert len(handed) < 100
+
+
 def test_empty_tables(spark, files):
     docs = spark.createDataFrame([(1, None, None, None)], SCHEMA)
     assert tuple(align_tokens(docs, *files).first())[3:] == (0, 0, 0, 0, 0, 0, "")
